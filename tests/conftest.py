@@ -49,10 +49,15 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float) and math.isnan(v):
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if v is pd.NaT:
+    if isinstance(v, float) and math.isnan(v):
         return None
+    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+        try:
+            return v.item()
+        except (ValueError, AttributeError):
+            return v
     return v
 
 

@@ -7,6 +7,7 @@ every executor can reach on a cluster).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,10 +26,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_root(spark: SparkSession) -> str:
+    """The checkpoint folder; in local mode one is made when the session names none.
+
+    On a cluster the folder must be shared by every executor, so it is never guessed there.
+    """
     d = checkpoint_root(spark)
-    if not d:
+    if d:
+        return d
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    return d
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tunegraph-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
