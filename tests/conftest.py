@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -53,6 +54,11 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, datetime.datetime):
+        t = pd.Timestamp(v)
+        if t.tzinfo is not None:
+            t = t.tz_convert("UTC").tz_localize(None)
+        return t.to_pydatetime()
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             return v.item()

@@ -130,9 +130,12 @@ def _phase(clusters: DataFrame, n: int, range_rows: int, shift: float) -> DataFr
     probs = [min(1.0, (i + shift) / buckets) for i in range(1, buckets)]
     splits = sorted(set(clusters.approxQuantile("lo", probs, 0.25 / buckets)))
     splits = [s for s in splits if not math.isinf(s)]
-    bucketed = Bucketizer(splits=[-math.inf] + splits + [math.inf], inputCol="lo",
-                          outputCol="bucket").transform(clusters) \
-        .withColumn("bucket", F.col("bucket").cast("int"))
+    if splits:
+        bucketed = Bucketizer(splits=[-math.inf] + splits + [math.inf], inputCol="lo",
+                              outputCol="bucket").transform(clusters) \
+            .withColumn("bucket", F.col("bucket").cast("int"))
+    else:
+        bucketed = clusters.withColumn("bucket", F.lit(0))
     edges = bucketed.groupBy("bucket").agg(F.min_by("position", "lo").alias("first"),
                                            F.max_by("position", "lo").alias("last")).collect()
     edges = sorted((r["bucket"], r["first"], r["last"]) for r in edges)
