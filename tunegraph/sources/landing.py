@@ -65,16 +65,20 @@ def header_texts(lines: DataFrame) -> DataFrame:
         .select("file_name", stripped().alias("header_text")).distinct()
 
 
-def classify(lines: DataFrame) -> DataFrame:
+def classify(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
     """Every landed line with text, kind, is_header and reason (null when accepted).
 
     Headers are found by joining each line to its file's line-0 texts on
     ``(file_name, text)``; the key includes the text, so one very large file still spreads
-    over many tasks.
+    over many tasks. ``known_headers`` (file_name, header_text) adds line-0 texts seen
+    earlier, for lines that arrive in later batches than their file's line 0.
     """
     base = lines.select("line_id", "file_name", "line_no", "received_at",
                         stripped().alias("text"))
-    heads = header_texts(lines).withColumn("header_match", F.lit(True))
+    heads = header_texts(lines)
+    if known_headers is not None:
+        heads = heads.unionByName(known_headers.select("file_name", "header_text")).distinct()
+    heads = heads.withColumn("header_match", F.lit(True))
     j = base.join(heads, (base["file_name"] == heads["file_name"])
                   & (base["text"] == heads["header_text"]), "left") \
         .select(base["*"], heads["header_match"])
