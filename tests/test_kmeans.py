@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +72,17 @@ def test_song_analyses_match_reference_sql(spark, name, sql):
     assert_matches_sql(getattr(sk, name)(spark, d), sql, d)
 
 
+@pytest.mark.parametrize("name", [
+    "nearest_centroid_loudness", "nearest_centroid_hotness_2d", "kmeans_loudness_centroids",
+    "kmeans_centroid_trace", "kmeans_sse_trace", "kmeans_cluster_summary",
+    "loudness_tempo_label_crosstab", "artist_loudness_cluster_mix", "kmeans_loudness_converged",
+])
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_model_reports_match_reference_sql(spark, name, tables):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    assert_matches_sql(getattr(sk, name)(spark, d), getattr(sk, name.upper() + "_SQL"), d)
+
+
 def test_trace_and_summary_are_consistent(spark):
     d = sf_dir("sf0.001")
     trace = spark_rows(sk.kmeans_centroid_trace(spark, d))

@@ -205,48 +205,221 @@ def artist_loudness_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL: the same analyses as a recursive query, one model row per round.
+# Reference SQL: the same analyses as recursive queries, one model row per round.
+
+class _KMeansSQL:
+    """CTEs ``p_<name>`` (valid points) and ``m_<name>`` (centroids ``c<i>_<j>`` of rounds
+    1..``iterations``) for one analysis, and the label and distance expressions over them."""
+
+    def __init__(self, name: str, features: list[str], seeds: list, iterations: int = ITERATIONS,
+                 keep=("song_id",)):
+        from tunegraph.functions.sql import valid_double_sql
+
+        cents = [tuple(s) if isinstance(s, (tuple, list)) else (s,) for s in seeds]
+        self.k, self.dim, self.iterations = len(cents), len(features), iterations
+        self.pts, self.model = f"p_{name}", f"m_{name}"
+        ccols = [f"c{i}_{j}" for i in range(self.k) for j in range(self.dim)]
+        seed_vals = ", ".join(f"CAST({cents[i][j]!r} AS DOUBLE)"
+                              for i in range(self.k) for j in range(self.dim))
+        updates = ", ".join(
+            f"coalesce(avg(x{j}) FILTER (WHERE lab = {i}), any_value(c{i}_{j}))"
+            for i in range(self.k) for j in range(self.dim))
+        xs = ", ".join(f"{valid_double_sql(f)} AS x{j}" for j, f in enumerate(features))
+        notnull = " AND ".join(f"x{j} IS NOT NULL" for j in range(self.dim))
+        self.ctes = f"""{self.pts} AS (
+  SELECT * FROM (SELECT {', '.join(keep)}, {xs} FROM song_info) WHERE {notnull}
+),
+{self.model}(r, {', '.join(ccols)}) AS (
+  SELECT 1, {seed_vals}
+  UNION ALL
+  SELECT r + 1, {updates}
+  FROM (SELECT m.*, p.*, {self.label()} AS lab FROM {self.model} m, {self.pts} p
+        WHERE m.r < {iterations}) t
+  GROUP BY r
+)"""
+
+    def sq(self, i: int, x: str = "x", c: str = "c") -> str:
+        return " + ".join(f"({x}{j} - {c}{i}_{j}) * ({x}{j} - {c}{i}_{j})"
+                          for j in range(self.dim))
+
+    def dist(self, i: int, x: str = "x", c: str = "c") -> str:
+        if self.dim == 1:
+            return f"abs({x}0 - {c}{i}_0)"
+        return f"sqrt({self.sq(i, x, c)})"
+
+    def label(self, x: str = "x", c: str = "c") -> str:
+        """Nearest centroid, ties to the lower label, for point columns ``<x><j>``."""
+        whens = []
+        for i in range(self.k - 1):
+            cond = " AND ".join(f"{self.dist(i, x, c)} <= {self.dist(j, x, c)}"
+                                for j in range(i + 1, self.k))
+            whens.append(f"WHEN {cond} THEN {i}")
+        return "CAST(CASE " + " ".join(whens) + f" ELSE {self.k - 1} END AS INTEGER)"
+
+    def labelled(self, cols: str, rounds: str = "") -> str:
+        """Points labelled against the centroids of the last round (or of every round)."""
+        where = "" if rounds == "all" else f" WHERE r = {self.iterations}"
+        return (f"SELECT r, {cols}, {self.label()} AS lab FROM {self.pts}, {self.model}"
+                f"{where}")
+
+    def centroid_rows(self) -> str:
+        """r, cluster, cx, cy: one row per round and label."""
+        parts = []
+        for i in range(self.k):
+            cy = f"c{i}_1" if self.dim > 1 else "CAST(NULL AS DOUBLE)"
+            parts.append(f"SELECT r, {i} AS cluster, c{i}_0 AS cx, {cy} AS cy FROM {self.model}")
+        return " UNION ALL ".join(parts)
+
+
+def _analysis_sql(name: str, iterations: int = ITERATIONS, keep=("song_id",)) -> _KMeansSQL:
+    return _KMeansSQL(name, *ANALYSES[name], iterations=iterations, keep=keep)
+
 
 def _kmeans_reference_sql(features: list[str], seeds: list, iterations: int = ITERATIONS,
                           out_names: list[str] | None = None) -> str:
+    q = _KMeansSQL("a", features, seeds, iterations)
+    outs = ", ".join(f"x{j} AS {n}" for j, n in enumerate(out_names or features))
+    return f"""
+WITH RECURSIVE {q.ctes}
+SELECT song_id, {outs}, {q.label()} AS cluster
+FROM {q.pts}, {q.model} WHERE r = {iterations}
+"""
+
+
+def _nearest_seed_sql(name: str) -> str:
+    q = _analysis_sql(name, iterations=1)
+    features = ANALYSES[name][0]
+    outs = ", ".join(f"x{j} AS {n}" for j, n in enumerate(features))
+    least = ", ".join(q.dist(i) for i in range(q.k))
+    return f"""
+WITH RECURSIVE {q.ctes}
+SELECT song_id, {outs}, {q.label()} AS cluster, least({least}) AS distance
+FROM {q.pts}, {q.model} WHERE r = 1
+"""
+
+
+def _loudness_centroids_sql() -> str:
+    q = _analysis_sql("loudness")
+    return f"""
+WITH RECURSIVE {q.ctes},
+cent AS ({q.centroid_rows()}),
+lab AS ({q.labelled("x0")})
+SELECT CAST(c.cluster AS INTEGER) AS cluster, c.cx AS centroid, count(l.x0) AS rows,
+       avg(l.x0) AS mean
+FROM cent c LEFT JOIN lab l ON l.lab = c.cluster
+WHERE c.r = {q.iterations}
+GROUP BY c.cluster, c.cx
+"""
+
+
+def _per_analysis_sql(body) -> str:
+    qs = {name: _analysis_sql(name) for name in ANALYSES}
+    ctes = ",\n".join(q.ctes for q in qs.values())
+    parts = "\nUNION ALL\n".join(body(name, q) for name, q in qs.items())
+    return f"WITH RECURSIVE {ctes}\n{parts}\n"
+
+
+def _trace_part(name: str, q: _KMeansSQL) -> str:
+    return f"""SELECT '{name}' AS analysis, CAST(c.r AS INTEGER) AS round,
+       CAST(c.cluster AS INTEGER) AS cluster, c.cx, c.cy, count(l.lab) AS rows
+FROM ({q.centroid_rows()}) c
+LEFT JOIN ({q.labelled("x0", "all")}) l ON l.r = c.r AND l.lab = c.cluster
+GROUP BY c.r, c.cluster, c.cx, c.cy"""
+
+
+def _sse_part(name: str, q: _KMeansSQL) -> str:
+    chosen = "CASE lab " + " ".join(f"WHEN {i} THEN {q.sq(i)}" for i in range(q.k)) + " END"
+    xs = ", ".join(f"x{j}" for j in range(q.dim))
+    cs = ", ".join(f"c{i}_{j}" for i in range(q.k) for j in range(q.dim))
+    return f"""SELECT '{name}' AS analysis, CAST(r AS INTEGER) AS round, count(*) AS points,
+       sum({chosen}) AS sse
+FROM (SELECT r, {xs}, {cs}, {q.label()} AS lab FROM {q.pts}, {q.model}) t
+GROUP BY r"""
+
+
+def _summary_part(name: str, q: _KMeansSQL) -> str:
+    if q.dim > 1:
+        ys = "min(x1), max(x1), avg(x1)"
+        cols = "x0, x1"
+    else:
+        ys = "CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)"
+        cols = "x0"
+    return f"""SELECT '{name}' AS analysis, lab AS cluster, count(*) AS rows,
+       min(x0), max(x0), avg(x0), {ys}
+FROM ({q.labelled(cols)}) t
+GROUP BY lab"""
+
+
+def _crosstab_sql() -> str:
     from tunegraph.functions.sql import valid_double_sql
 
-    cents = [tuple(s) if isinstance(s, (tuple, list)) else (s,) for s in seeds]
-    k, dim = len(cents), len(features)
-    out_names = out_names or features
-
-    def dist(i: int) -> str:
-        if dim == 1:
-            return f"abs(x0 - c{i}_0)"
-        return "sqrt(" + " + ".join(f"(x{j} - c{i}_{j}) * (x{j} - c{i}_{j})"
-                                    for j in range(dim)) + ")"
-
-    whens = []
-    for i in range(k - 1):
-        cond = " AND ".join(f"{dist(i)} <= {dist(j)}" for j in range(i + 1, k))
-        whens.append(f"WHEN {cond} THEN {i}")
-    label = "CASE " + " ".join(whens) + f" ELSE {k - 1} END"
-    ccols = [f"c{i}_{j}" for i in range(k) for j in range(dim)]
-    seed_vals = ", ".join(f"CAST({cents[i][j]!r} AS DOUBLE)" for i in range(k) for j in range(dim))
-    updates = ", ".join(
-        f"coalesce(avg(x{j}) FILTER (WHERE lab = {i}), any_value(c{i}_{j}))"
-        for i in range(k) for j in range(dim))
-    xs = ", ".join(f"{valid_double_sql(f)} AS x{j}" for j, f in enumerate(features))
-    notnull = " AND ".join(f"x{j} IS NOT NULL" for j in range(dim))
-    outs = ", ".join(f"x{j} AS {n}" for j, n in enumerate(out_names))
+    lq, tq = _analysis_sql("loudness"), _analysis_sql("tempo")
+    return f"""
+WITH RECURSIVE {lq.ctes},
+{tq.ctes},
+both_valid AS (
+  SELECT * FROM (SELECT {valid_double_sql("loudness")} AS l0, {valid_double_sql("tempo")} AS t0
+                 FROM song_info) WHERE l0 IS NOT NULL AND t0 IS NOT NULL
+)
+SELECT loudness_cluster, tempo_cluster, count(*) AS songs
+FROM (SELECT {lq.label("b.l", "ml.c")} AS loudness_cluster,
+             {tq.label("b.t", "mt.c")} AS tempo_cluster
+      FROM both_valid b,
+           (SELECT * FROM {lq.model} WHERE r = {lq.iterations}) ml,
+           (SELECT * FROM {tq.model} WHERE r = {tq.iterations}) mt) t
+GROUP BY 1, 2
+"""
+
+
+def _artist_mix_sql() -> str:
+    q = _analysis_sql("loudness", keep=("artist_id",))
+    counts = ", ".join(f"count(*) FILTER (WHERE lab = {i}) AS songs_{i}" for i in range(q.k))
+    return f"""
+WITH RECURSIVE {q.ctes},
+per_artist AS (
+  SELECT artist_id, {counts}, avg(x0) AS mean_loudness
+  FROM ({q.labelled("artist_id, x0")}) t
+  WHERE artist_id IS NOT NULL
+  GROUP BY artist_id
+)
+SELECT artist_id, songs_0, songs_1, songs_2,
+       CAST(CASE WHEN songs_0 >= songs_1 AND songs_0 >= songs_2 THEN 0
+                 WHEN songs_1 >= songs_2 THEN 1 ELSE 2 END AS INTEGER) AS dominant_cluster,
+       mean_loudness
+FROM per_artist
+"""
+
+
+def _converged_sql(max_rounds: int = 100) -> str:
+    from tunegraph.functions.sql import valid_double_sql
+
+    features, seeds = ANALYSES["loudness"]
+    q = _KMeansSQL("c", features, seeds, max_rounds)
+    k = q.k
+    seed_vals = ", ".join(f"CAST({float(v)!r} AS DOUBLE)" for v in seeds)
+    nulls = ", ".join("CAST(NULL AS DOUBLE)" for _ in range(k))
+    updates = ", ".join(f"coalesce(avg(x0) FILTER (WHERE lab = {i}), any_value(c{i}_0))"
+                        for i in range(k))
+    prev = ", ".join(f"any_value(c{i}_0)" for i in range(k))
+    ccols = ", ".join(f"c{i}_0" for i in range(k))
+    pcols = ", ".join(f"p{i}_0" for i in range(k))
     return f"""
 WITH RECURSIVE pts AS (
-  SELECT * FROM (SELECT song_id, {xs} FROM song_info) WHERE {notnull}
+  SELECT * FROM (SELECT song_id, {valid_double_sql("loudness")} AS x0 FROM song_info)
+  WHERE x0 IS NOT NULL
 ),
-model(r, {', '.join(ccols)}) AS (
-  SELECT 1, {seed_vals}
+model(r, {ccols}, {pcols}, stable) AS (
+  SELECT 1, {seed_vals}, {nulls}, false
   UNION ALL
-  SELECT r + 1, {updates}
-  FROM (SELECT m.*, p.*, {label} AS lab FROM model m, pts p WHERE m.r < {iterations}) t
+  SELECT r + 1, {updates}, {prev},
+         r > 1 AND count(*) FILTER (WHERE lab <> plab) = 0
+  FROM (SELECT m.*, p.*, {q.label()} AS lab, {q.label("x", "p")} AS plab
+        FROM model m, pts p WHERE m.r <= {max_rounds} AND NOT m.stable) t
   GROUP BY r
-)
-SELECT song_id, {outs}, CAST({label} AS INTEGER) AS cluster
-FROM pts, model WHERE r = {iterations}
+),
+fin AS (SELECT coalesce(min(r) FILTER (WHERE stable) - 1, {max_rounds}) AS rounds FROM model)
+SELECT song_id, x0 AS loudness, {q.label()} AS cluster, CAST(fin.rounds AS INTEGER) AS rounds
+FROM pts, model, fin WHERE model.r = fin.rounds
 """
 
 
@@ -256,3 +429,12 @@ KMEANS_DURATION_SQL = _kmeans_reference_sql(*ANALYSES["duration"])
 KMEANS_SONG_HOTNESS_SQL = _kmeans_reference_sql(*ANALYSES["song_hotness"])
 KMEANS_COMBINED_HOTNESS_SQL = _kmeans_reference_sql(*ANALYSES["combined_hotness"])
 KMEANS_TEMPO_K5_SQL = _kmeans_reference_sql(["tempo"], TEMPO_K5_SEEDS)
+NEAREST_CENTROID_LOUDNESS_SQL = _nearest_seed_sql("loudness")
+NEAREST_CENTROID_HOTNESS_2D_SQL = _nearest_seed_sql("combined_hotness")
+KMEANS_LOUDNESS_CENTROIDS_SQL = _loudness_centroids_sql()
+KMEANS_CENTROID_TRACE_SQL = _per_analysis_sql(_trace_part)
+KMEANS_SSE_TRACE_SQL = _per_analysis_sql(_sse_part)
+KMEANS_CLUSTER_SUMMARY_SQL = _per_analysis_sql(_summary_part)
+LOUDNESS_TEMPO_LABEL_CROSSTAB_SQL = _crosstab_sql()
+ARTIST_LOUDNESS_CLUSTER_MIX_SQL = _artist_mix_sql()
+KMEANS_LOUDNESS_CONVERGED_SQL = _converged_sql()
