@@ -20,6 +20,11 @@ from tunegraph.plans import artist_graph as ag
     ("similarity_unknown_artists", ag.SIMILARITY_UNKNOWN_ARTISTS_SQL),
     ("song_id_conflicts", ag.SONG_ID_CONFLICTS_SQL),
     ("top_artist_terms", ag.TOP_ARTIST_TERMS_SQL),
+    ("graph_first_assignment", ag.GRAPH_FIRST_ASSIGNMENT_SQL),
+    ("graph_next_centers", ag.GRAPH_NEXT_CENTERS_SQL),
+    ("graph_clusters", ag.GRAPH_CLUSTERS_SQL),
+    ("graph_cluster_stats", ag.GRAPH_CLUSTER_STATS_SQL),
+    ("commonality_components", ag.COMMONALITY_COMPONENTS_SQL),
 ])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, name, sql, sf):

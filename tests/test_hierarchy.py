@@ -76,6 +76,9 @@ def test_distributed_phases_match_one_task(spark, seed):
     ("adjacent_gaps_loudness", sa.ADJACENT_GAPS_LOUDNESS_SQL),
     ("closest_pair_loudness", sa.CLOSEST_PAIR_LOUDNESS_SQL),
     ("merge_closest_once", sa.MERGE_CLOSEST_ONCE_SQL),
+    ("agglomerative_merge_log_loudness", sa.AGGLOMERATIVE_MERGE_LOG_LOUDNESS_SQL),
+    ("agglomerative_cluster_bounds", sa.AGGLOMERATIVE_CLUSTER_BOUNDS_SQL),
+    ("kmeans_vs_agglomerative_loudness", sa.KMEANS_VS_AGGLOMERATIVE_LOUDNESS_SQL),
 ])
 def test_matches_reference_sql(spark, name, sql):
     d = sf_dir("sf0.001")

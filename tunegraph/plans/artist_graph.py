@@ -403,3 +403,86 @@ top AS (SELECT CAST(row_number() OVER (ORDER BY popularity DESC, artist_id) AS I
 tagged AS (SELECT DISTINCT artist_id, term FROM artist_term WHERE term IS NOT NULL)
 SELECT rank, top.artist_id, tagged.term FROM top LEFT JOIN tagged USING (artist_id)
 """
+
+# Graph clustering: the centres of every round as a recursive query. A round's assignment
+# takes each candidate's heaviest edge to a current centre (ties to the smaller centre id);
+# the next centres are the members at index floor(n/2) in (weight, artist_id) order.
+
+_ASSIGN = """
+  SELECT artist_id, center_id, weight FROM (
+    SELECT ce.src AS artist_id, ce.dst AS center_id, ce.weight,
+           row_number() OVER (PARTITION BY ce.src ORDER BY ce.weight DESC, ce.dst) AS k
+    FROM ce JOIN {centres} c ON c.center_id = ce.dst {where}) t
+  WHERE k = 1"""
+
+_MEDIANS = """
+  SELECT center_id, n_members, artist_id AS next_center_id, weight AS next_weight FROM (
+    SELECT *, row_number() OVER (PARTITION BY center_id ORDER BY weight, artist_id) - 1 AS pos,
+           count(*) OVER (PARTITION BY center_id) AS n_members
+    FROM ({assignment}) a) t
+  WHERE pos = n_members // 2"""
+
+
+def _graph_rounds_cte(n: int = SEEDS, rounds: int = ROUNDS) -> str:
+    step = _MEDIANS.format(assignment=_ASSIGN.format(centres="centres", where=""))
+    return f"""{_SCORED_CTE}, {_EDGES_CTE},
+ce AS (SELECT * FROM (SELECT a AS src, b AS dst, weight FROM w
+                      UNION ALL SELECT b AS src, a AS dst, weight FROM w) e
+       WHERE src IN (SELECT artist_id FROM p)),
+seeds AS (SELECT artist_id AS center_id FROM p ORDER BY popularity DESC, artist_id LIMIT {n}),
+centres(r, center_id) AS (
+  SELECT 1, center_id FROM seeds
+  UNION ALL
+  SELECT DISTINCT r + 1, next_center_id
+  FROM (SELECT (SELECT max(r) FROM centres) AS r, * FROM ({step}) s) t
+  WHERE r < {rounds}
+)"""
+
+
+def _round_assignment(r: int) -> str:
+    return _ASSIGN.format(centres="centres", where=f"AND c.r = {r}")
+
+
+GRAPH_FIRST_ASSIGNMENT_SQL = f"""
+WITH RECURSIVE {_graph_rounds_cte()}
+{_round_assignment(1)}
+"""
+
+GRAPH_NEXT_CENTERS_SQL = f"""
+WITH RECURSIVE {_graph_rounds_cte()}
+{_MEDIANS.format(assignment=_round_assignment(1))}
+"""
+
+GRAPH_CLUSTERS_SQL = f"""
+WITH RECURSIVE {_graph_rounds_cte()},
+asg AS ({_round_assignment(ROUNDS)})
+SELECT center_id, artist_id, weight FROM asg
+"""
+
+GRAPH_CLUSTER_STATS_SQL = f"""
+WITH RECURSIVE {_graph_rounds_cte()},
+asg AS ({_round_assignment(ROUNDS)})
+SELECT center_id, count(*) AS members, CAST(sum(weight) AS BIGINT) AS weight_sum,
+       min(weight) AS min_weight, max(weight) AS max_weight,
+       center_id IN (SELECT artist_id FROM asg a2 WHERE a2.center_id <> a2.artist_id)
+           AS center_elsewhere
+FROM asg GROUP BY center_id
+"""
+
+# Connected components by min-label propagation, one row set per round, until no label moves.
+COMMONALITY_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_EDGES_CTE},
+e AS (SELECT a AS u, b AS v FROM w UNION SELECT b AS u, a AS v FROM w),
+lab(it, v, l, moved) AS (
+  SELECT 0, u, u, true FROM (SELECT DISTINCT u FROM e)
+  UNION ALL
+  SELECT it, v, nl, bool_or(nl <> l) OVER () FROM (
+    SELECT a.it + 1 AS it, a.v, a.l, least(a.l, min(b.l)) AS nl
+    FROM lab a JOIN e ON e.u = a.v JOIN lab b ON b.v = e.v
+    WHERE a.moved
+    GROUP BY a.it, a.v, a.l) t
+),
+fin AS (SELECT v, l FROM lab WHERE it = (SELECT max(it) FROM lab))
+SELECT v AS artist_id, l AS component_id, count(*) OVER (PARTITION BY l) AS component_size
+FROM fin
+"""

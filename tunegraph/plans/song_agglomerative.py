@@ -210,3 +210,69 @@ FROM best b
 
 
 MERGE_CLOSEST_ONCE_SQL = _merge_once_reference_sql()
+
+
+def _merge_steps_cte(field: str, k: int = 1, name: str = "") -> str:
+    """``steps<name>``: one row per state, with the merge that made it (null at the start)."""
+    from tunegraph.functions.sql import valid_double_sql
+
+    return f"""pts{name} AS (
+  SELECT * FROM (SELECT {valid_double_sql(field)} AS x FROM song_info) WHERE x IS NOT NULL
+),
+steps{name}(pos, lows, highs, cnt, boundary, gap, lo, hi, position, points) AS (
+  SELECT list(x ORDER BY x), list(x ORDER BY x), list(x ORDER BY x), list(c ORDER BY x),
+         CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
+         CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS BIGINT)
+  FROM (SELECT x, count(*) AS c FROM pts{name} GROUP BY x)
+  UNION ALL
+  SELECT list_concat(pos[1:i-1], [(pos[i] + pos[i+1]) / 2], pos[i+2:]),
+         list_concat(lows[1:i], lows[i+2:]),
+         list_concat(highs[1:i-1], highs[i+1:]),
+         list_concat(cnt[1:i-1], [cnt[i] + cnt[i+1]], cnt[i+2:]),
+         lows[i+1], g[i], lows[i], highs[i+1], (pos[i] + pos[i+1]) / 2, cnt[i] + cnt[i+1]
+  FROM (SELECT *, list_position(g, list_min(g)) AS i
+        FROM (SELECT pos, lows, highs, cnt,
+                     list_transform(range(1, len(pos)), lambda j: pos[j+1] - pos[j]) AS g
+              FROM steps{name} WHERE len(pos) > {k}))
+)"""
+
+
+AGGLOMERATIVE_MERGE_LOG_LOUDNESS_SQL = f"""
+WITH RECURSIVE {_merge_steps_cte("loudness")}
+SELECT boundary, gap, lo, hi, position, points FROM steps WHERE boundary IS NOT NULL
+"""
+
+
+def _cluster_bounds_sql(k: int = K) -> str:
+    ctes, parts = [], []
+    for name, field in ANALYSES.items():
+        ctes.append(_merge_steps_cte(field, k, f"_{name}"))
+        parts.append(f"""SELECT '{name}' AS analysis, CAST(i AS INTEGER) AS cluster,
+       lows[i] AS lo, highs[i] AS hi, CAST(cnt[i] AS BIGINT) AS points, pos[i] AS position
+FROM (SELECT * FROM steps_{name} ORDER BY len(pos) LIMIT 1) f,
+     (SELECT unnest(range(1, {k} + 1)) AS i) r
+WHERE i <= len(pos)""")
+    return "WITH RECURSIVE " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(parts) + "\n"
+
+
+AGGLOMERATIVE_CLUSTER_BOUNDS_SQL = _cluster_bounds_sql()
+
+
+def _kmeans_vs_agglomerative_sql() -> str:
+    from tunegraph.plans.song_kmeans import _analysis_sql
+
+    q = _analysis_sql("loudness")
+    return f"""
+WITH RECURSIVE {q.ctes},
+{_merge_steps_cte("loudness", K)},
+final AS (SELECT lows FROM steps ORDER BY len(pos) LIMIT 1)
+SELECT kmeans_cluster, agglomerative_cluster, count(*) AS points
+FROM (SELECT {q.label()} AS kmeans_cluster,
+             CAST(len(list_filter(final.lows, lambda b: b <= x0)) AS INTEGER)
+                 AS agglomerative_cluster
+      FROM {q.pts}, {q.model}, final WHERE r = {q.iterations}) t
+GROUP BY 1, 2
+"""
+
+
+KMEANS_VS_AGGLOMERATIVE_LOUDNESS_SQL = _kmeans_vs_agglomerative_sql()
