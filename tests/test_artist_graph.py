@@ -25,6 +25,7 @@ from tunegraph.plans import artist_graph as ag
     ("graph_clusters", ag.GRAPH_CLUSTERS_SQL),
     ("graph_cluster_stats", ag.GRAPH_CLUSTER_STATS_SQL),
     ("commonality_components", ag.COMMONALITY_COMPONENTS_SQL),
+    ("graph_cluster_terms", ag.GRAPH_CLUSTER_TERMS_SQL),
 ])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, name, sql, sf):

@@ -16,6 +16,7 @@ from tunegraph.sources import landing as ld
     ("upsert_song_deliveries", dv.UPSERT_SONG_DELIVERIES_SQL),
     ("song_field_validity", dv.SONG_FIELD_VALIDITY_SQL),
     ("song_features", dv.SONG_FEATURES_SQL),
+    ("kmeans_model_scoring", dv.KMEANS_MODEL_SCORING_SQL),
 ])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, name, sql, sf):

@@ -486,3 +486,15 @@ fin AS (SELECT v, l FROM lab WHERE it = (SELECT max(it) FROM lab))
 SELECT v AS artist_id, l AS component_id, count(*) OVER (PARTITION BY l) AS component_size
 FROM fin
 """
+
+GRAPH_CLUSTER_TERMS_SQL = f"""
+WITH RECURSIVE {_graph_rounds_cte()},
+asg AS ({_round_assignment(ROUNDS)}),
+held AS (SELECT DISTINCT artist_id, term FROM artist_term WHERE term IS NOT NULL),
+counts AS (SELECT center_id, term, count(*) AS members
+           FROM asg JOIN held USING (artist_id) GROUP BY center_id, term),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY center_id
+                                             ORDER BY members DESC, term) AS INTEGER) AS rank
+           FROM counts)
+SELECT center_id, rank, term, members FROM ranked WHERE rank <= {CLUSTER_TERMS}
+"""

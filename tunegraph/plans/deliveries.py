@@ -252,3 +252,20 @@ def _features_sql() -> str:
 
 
 SONG_FEATURES_SQL = _features_sql()
+
+
+def _model_scoring_sql() -> str:
+    from tunegraph.plans.song_kmeans import ITERATIONS, _analysis_sql
+
+    # Row ITERATIONS + 1 of the model holds the centroids after the tenth move.
+    q = _analysis_sql("loudness", iterations=ITERATIONS + 1)
+    return f"""
+WITH RECURSIVE {q.ctes},
+parsed AS (SELECT line_id, track_id, loudness AS x0 FROM ({PARSE_SONG_LINES_SQL}) s
+           WHERE loudness IS NOT NULL)
+SELECT line_id, track_id, x0 AS loudness, {q.label()} AS cluster
+FROM parsed, {q.model} WHERE r = {q.iterations}
+"""
+
+
+KMEANS_MODEL_SCORING_SQL = _model_scoring_sql()
