@@ -6,6 +6,13 @@ centroid to the mean of its points; a centroid without points keeps its value. T
 ``iterations`` rounds is the *last labelling*, made against centroids moved
 ``iterations - 1`` times.
 
+A point's label depends only on its feature values, so the rounds run over the *distinct*
+feature values with their row counts: one grouped pre-aggregate (combined map-side) turns the
+points into ``(values, n)`` rows, which are cached, and every round weights counts, sums and
+squared errors by ``n``. Repeated values -- song features are rounded, and artist attributes
+repeat on every song row -- therefore cost one cached row however often they occur; when
+all values differ the pre-aggregate costs about one extra pass.
+
 Each round is one Spark job: a map-side partial aggregate of ``(count, sums, squared error)``
 per label, so the shuffle carries ``k`` rows per partition whatever the data size. The
 labels are a column expression with the centroids as literals (whole-stage codegen, no
@@ -86,19 +93,33 @@ class KMeansResult:
         return len(self.trace)
 
 
+WEIGHT = "_rows"
+
+
+def compact_points(points: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Distinct feature values with their row counts in ``_rows``."""
+    return points.groupBy(*features).agg(F.count(F.lit(1)).alias(WEIGHT))
+
+
 def cluster_stats(labelled: DataFrame, features: Sequence[str], centroids: Sequence[Centroid],
-                  label: str = "cluster", previous: Column | None = None) -> list:
-    """One aggregate over labelled points: count, feature sums and squared error per label."""
+                  label: str = "cluster", previous: Column | None = None,
+                  weight: str | None = None) -> list:
+    """One aggregate over labelled points: count, feature sums and squared error per label.
+
+    With ``weight`` each row stands for that many points.
+    """
+    w = F.col(weight) if weight else F.lit(1)
     d2 = None
     for j, f in enumerate(features):
         c = F.element_at(F.array(*[F.lit(cv[j]) for cv in centroids]), F.col(label) + 1)
         diff = F.col(f) - c
         d2 = diff * diff if d2 is None else d2 + diff * diff
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.col(f)).alias(f"s{j}") for j, f in enumerate(features)]
-    aggs += [F.sum(d2).alias("sse")]
+    aggs = [F.sum(w).cast("long").alias("n")]
+    aggs += [F.sum(F.col(f) * w).alias(f"s{j}") for j, f in enumerate(features)]
+    aggs += [F.sum(d2 * w).alias("sse")]
     if previous is not None:
-        aggs += [F.sum((F.col(label) != previous).cast("long")).alias("changed")]
+        aggs += [F.sum(F.when(F.col(label) != previous, w).otherwise(0)).cast("long")
+                 .alias("changed")]
     return labelled.groupBy(label).agg(*aggs).collect()
 
 
@@ -117,7 +138,7 @@ def kmeans(points: DataFrame, features: Sequence[str], seeds: Sequence, iteratio
     if any(len(c) != len(features) for c in centroids):
         raise ValueError("every seed needs one value per feature")
     k = len(centroids)
-    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = compact_points(points, features).persist(StorageLevel.MEMORY_AND_DISK)
     trace: list[RoundStats] = []
     previous_centroids: list[Centroid] | None = None
     try:
@@ -126,7 +147,7 @@ def kmeans(points: DataFrame, features: Sequence[str], seeds: Sequence, iteratio
             prev_label = None
             if until_stable and previous_centroids is not None:
                 prev_label = nearest(features, previous_centroids)["i"].cast("int")
-            rows = cluster_stats(labelled, features, centroids, label, prev_label)
+            rows = cluster_stats(labelled, features, centroids, label, prev_label, WEIGHT)
             counts = [0] * k
             sums = [[0.0] * len(features) for _ in range(k)]
             sse = 0.0
