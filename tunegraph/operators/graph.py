@@ -178,7 +178,10 @@ def cluster_graph(edges: DataFrame, candidates: DataFrame, seeds: list[str], rou
         if until_repeat and key in seen:
             repeats = seen[key]
         seen.setdefault(key, r)
-        assignment = assign_to_centres(ce, centres)
+        if assignment is not None:
+            assignment.unpersist()
+        # Read twice (median counts, then the median pick); the lineage behind it is short.
+        assignment = assign_to_centres(ce, centres).persist(StorageLevel.MEMORY_AND_DISK)
         med = median_members(assignment).collect()
         history.append(GraphRound(r, centres, {m["center_id"]: m["n_members"] for m in med}))
         if repeats is not None or r == rounds:
