@@ -64,11 +64,15 @@ def weighted_pairs(artist_term: DataFrame, similarity: DataFrame) -> DataFrame:
 
 def commonality_graph(artist_term: DataFrame, similarity: DataFrame,
                       distinct: bool = False) -> DataFrame:
-    """Undirected edges src, dst, weight: both directions of every weighted pair."""
+    """Undirected edges src, dst, weight: both directions of every weighted pair.
+
+    Each weighted pair is exploded into its two directions, so the pairs and their term-set
+    joins are computed once (a union of two projections would plan them twice).
+    """
     w = weighted_pairs(artist_term, similarity)
-    fwd = w.select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight")
-    rev = w.select(F.col("b").alias("src"), F.col("a").alias("dst"), "weight")
-    edges = fwd.unionByName(rev)
+    both = F.explode(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+                             F.struct(F.col("b").alias("src"), F.col("a").alias("dst"))))
+    edges = w.select(both.alias("e"), "weight").select("e.src", "e.dst", "weight")
     return edges.distinct() if distinct else edges
 
 
