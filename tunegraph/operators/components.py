@@ -29,9 +29,11 @@ def _cut(df: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 1000) -> DataFrame:
     """vertex, component (smallest vertex id reachable, itself included)."""
-    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-    und = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    links = _cut(und.filter(F.col("u") != F.col("v")).distinct())
+    # Both directions of every edge, self-loops kept for their vertex, computed once.
+    both = F.explode(F.array(F.struct(F.col(src).alias("u"), F.col(dst).alias("v")),
+                             F.struct(F.col(dst).alias("u"), F.col(src).alias("v"))))
+    und = _cut(edges.select(both.alias("e")).select("e.u", "e.v").distinct())
+    links = und.filter(F.col("u") != F.col("v"))
     vertices = und.select(F.col("u").alias("vertex")).distinct()
     labels = _cut(vertices.withColumn("label", F.col("vertex")))
     for _ in range(max_rounds):
