@@ -1,7 +1,7 @@
 import pandas as pd
 import pytest
 
-from conftest import assert_matches_sql, duck, sf_dir, spark_rows
+from conftest import assert_matches_sql, duck, same_rows, sf_dir, spark_rows
 from tunegraph.operators import graph as g
 from tunegraph.plans import artist_graph as ag
 
@@ -125,6 +125,7 @@ def test_center_cycle_repeats(spark):
     rep = got[got["round"] == last].repeats_round.dropna().unique()
     if last < 200:
         assert len(rep) == 1 and history[int(rep[0]) - 1] == history[last - 1]
+    same_rows(got, duck(d).sql(ag.GRAPH_CENTER_CYCLE_SQL).df())
 
 
 def test_worked_example_cycles(spark):

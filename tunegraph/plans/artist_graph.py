@@ -498,3 +498,42 @@ ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY center_id
            FROM counts)
 SELECT center_id, rank, term, members FROM ranked WHERE rank <= {CLUSTER_TERMS}
 """
+
+
+def _center_cycle_sql(limit: int = CYCLE_ROUND_LIMIT) -> str:
+    """Every round's starting centres until the set repeats; each row carries the sorted
+    centre sets of the earlier rounds (``hist``) and of its own round (``cur``)."""
+    step = _MEDIANS.format(assignment=_ASSIGN.format(centres="st", where=""))
+    return f"""
+WITH RECURSIVE {_SCORED_CTE}, {_EDGES_CTE},
+ce AS (SELECT * FROM (SELECT a AS src, b AS dst, weight FROM w
+                      UNION ALL SELECT b AS src, a AS dst, weight FROM w) e
+       WHERE src IN (SELECT artist_id FROM p)),
+seeds AS (SELECT artist_id AS center_id FROM p ORDER BY popularity DESC, artist_id
+          LIMIT {SEEDS}),
+st(r, center_id, cur, hist) AS (
+  SELECT 1, center_id, (SELECT list(center_id ORDER BY center_id) FROM seeds),
+         CAST([] AS VARCHAR[][]) FROM seeds
+  UNION ALL
+  SELECT r + 1, nid, list(nid ORDER BY nid) OVER (), list_append(hist, prev_cur)
+  FROM (SELECT DISTINCT s.r, s.hist, s.cur AS prev_cur, m.next_center_id AS nid
+        FROM ({step}) m, (SELECT DISTINCT r, hist, cur FROM st) s) t
+  WHERE r < {limit} AND NOT list_contains(hist, prev_cur)
+),
+members AS (
+  SELECT r, center_id, count(*) AS n FROM (
+    SELECT st.r, ce.src, ce.dst AS center_id,
+           row_number() OVER (PARTITION BY st.r, ce.src ORDER BY ce.weight DESC, ce.dst) AS k
+    FROM ce JOIN st ON st.center_id = ce.dst) t
+  WHERE k = 1 GROUP BY r, center_id
+),
+last AS (SELECT max(r) AS last_round FROM st)
+SELECT CAST(st.r AS INTEGER) AS round, st.center_id, coalesce(m.n, 0) AS members,
+       CASE WHEN st.r = last.last_round AND list_contains(st.hist, st.cur)
+            THEN CAST(list_position(st.hist, st.cur) AS INTEGER) END AS repeats_round
+FROM st CROSS JOIN last
+LEFT JOIN members m ON m.r = st.r AND m.center_id = st.center_id
+"""
+
+
+GRAPH_CENTER_CYCLE_SQL = _center_cycle_sql()
