@@ -1,54 +1,65 @@
-"""Connected components of an undirected edge list by min-label propagation.
+"""Connected components of an undirected edge list by alternating star contractions.
 
-Every vertex starts labelled with its own id. A round (1) takes for each vertex the smallest
-label among itself and its neighbours, then (2) replaces each label by the label of the
-vertex it names (pointer jumping), which shortens long chains geometrically. Labels only
-fall and always name a vertex of the same component; at the fixed point every edge joins
-equal labels and each component carries its smallest id.
+Edges are kept as (child, parent) with the parent smaller. A round hangs every vertex's larger
+neighbours on the smallest vertex it can see (large star), then its smaller neighbours too
+(small star). Each step keeps the components and at least halves long chains, so the number
+of rounds grows with the logarithm of the longest path. The loop ends only when a round
+changes nothing: every component is then one star around its smallest vertex.
 
-Each round is two joins and a grouped minimum (partial aggregation, so a vertex of very high
-degree costs one row per partition); the labels are checkpointed to the shared folder
-after each round so that the plan does not grow with the number of rounds.
+Minima are combined before the shuffle, and the joins run on a vertex that may have very many
+neighbours, which adaptive execution splits. Every round is written to the shared folder, so
+a lost executor costs one round at most.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunegraph.session import checkpoint_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
-    """vertex, component (smallest vertex id reachable, itself included)."""
-    # Both directions of every edge, self-loops kept for their vertex, computed once.
-    both = F.explode(F.array(F.struct(F.col(src).alias("u"), F.col(dst).alias("v")),
-                             F.struct(F.col(dst).alias("u"), F.col(src).alias("v"))))
-    und = _cut(edges.select(both.alias("e")).select("e.u", "e.v").distinct())
-    links = und.filter(F.col("u") != F.col("v"))
-    vertices = und.select(F.col("u").alias("vertex")).distinct()
-    labels = _cut(vertices.withColumn("label", F.col("vertex")))
-    for _ in range(max_rounds):
-        via = links.join(labels.withColumnRenamed("vertex", "u"), "u") \
-            .select(F.col("v").alias("vertex"), "label")
-        smallest = _cut(via.unionByName(labels).groupBy("vertex")
-                        .agg(F.min("label").alias("label")))
-        hop = smallest.join(
-            smallest.select(F.col("vertex").alias("label"), F.col("label").alias("jump")),
-            "label", "left")
-        new = _cut(hop.select("vertex", F.least("label", F.coalesce("jump", "label"))
-                              .alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "vertex") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("vertex", F.col("label").alias("component"))
+from tunegraph.session import written
+
+
+def _hang(child, parent):
+    return F.struct(F.greatest(child, parent).alias("child"), F.least(child, parent).alias("parent"))
+
+
+def _tidy(links: DataFrame) -> DataFrame:
+    return links.filter("child != parent").distinct()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    ends = F.explode(F.array(F.struct(F.col("parent").alias("at"), F.col("child").alias("seen")),
+                             F.struct(F.col("child").alias("at"), F.col("parent").alias("seen"))))
+    lowest = links.select(ends.alias("e")).groupBy(F.col("e.at").alias("parent")) \
+        .agg(F.min("e.seen").alias("low"))
+    return _tidy(links.join(lowest, "parent")
+                 .select("child", F.least("parent", "low").alias("parent")))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    lowest = links.groupBy("child").agg(F.min("parent").alias("low"))
+    hung = F.explode(F.array(_hang(F.col("child"), F.col("low")),
+                             _hang(F.col("parent"), F.col("low"))))
+    return _tidy(links.join(lowest, "child").select(hung.alias("e")).select("e.*"))
+
+
+def _signature(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("child", "parent").cast("decimal(38,0)")))
+                 .first())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """vertex, component (smallest vertex id reachable, itself included).
+
+    Edges with a null end are ignored; a self-loop only names its vertex.
+    """
+    links = written(edges.filter(F.col(src).isNotNull() & F.col(dst).isNotNull())
+                    .select(_hang(F.col(src), F.col(dst)).alias("e")).select("e.*").distinct(),
+                    "component-edges")
+    vertices = links.select(F.explode(F.array("child", "parent")).alias("vertex")).distinct()
+    links, before = links.filter("child != parent"), None
+    while before != (now := _signature(links)):
+        before = now
+        links = written(_small_star(_large_star(links)), "component-round")
+    return vertices.join(links.withColumnRenamed("child", "vertex"), "vertex", "left") \
+        .select("vertex", F.coalesce("parent", "vertex").alias("component"))
