@@ -10,12 +10,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegraph.llm import quality, repeated_passages, simhash, vector_duplicates
+from tunegraph.llm import mixing, quality, repeated_passages, sharding, simhash, url_trust, vector_duplicates, vector_search
 from tunegraph.llm.byte_pairs import Tokenizer
+from tunegraph.llm.url_trust import Rule
+from tunegraph.operators.ranking import global_rank
+from tunegraph.session import written
 
 #: Labels of one document in five are never learned from.
 HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
+#: Weights that sources take in turn, in the order of their names.
+SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
+RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+         Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
+SHARDS = 40
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -70,3 +79,47 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       sha256(line.cast("binary")).alias("ids_sha256"),
                       sha256(coder.decode(F.col("ids"))).alias("decoded_sha256"))
+
+
+def source_schedule(docs: DataFrame) -> DataFrame:
+    """Weights by source over training: heavy sources fade, the middle ones grow."""
+    place = (F.col("rank") - 1) % len(SOURCE_WEIGHTS)
+    names = global_rank(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), (place + 1).cast("int"))
+    lean = F.element_at(F.array(F.lit(0.5), F.lit(0.0), F.lit(-0.5)), (place + 1).cast("int"))
+    ends = F.explode(F.array(*(F.struct(F.lit(at).alias("at"), (weight * (1 + sign * lean)).alias("weight"))
+                               for at, sign in ((0.0, 1), (1.0, -1)))))
+    return names.select("source", ends.alias("e")).select("source", "e.*")
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of its source takes, and when its first turn comes."""
+    docs = table(spark, data_dir, "documents")
+    sizes = written(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "word-counts")
+    mixed = mixing.mix(sizes, source_schedule(sizes))
+    words = F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + t["words"])
+    return mixed.select("doc_id", "size", "source_size", "target", words.alias("taken"),
+                        F.get("turns", F.lit(0))["position"].alias("position")) \
+        .repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page's url is allowed, by which rule, and its host's trust and distrust."""
+    return url_trust.judged(table(spark, data_dir, "pages"), RULES)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shard for every document: equal texts together, row counts at most one apart."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.md5(text).alias("same"))
+    return sharding.balanced_shards(docs, SHARDS, "doc_id", "same") \
+        .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.filter("vec_id % 20 = 0"), 20)
