@@ -127,7 +127,8 @@ class Tokenizer:
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                             pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)]))
 
-        return encoded(text)
+        # so that Spark doesn't encode again for each use of the ids
+        return encoded.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ids stand for; a null list has none."""
