@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, sf_dir, spark_rows
+from comparing import assert_matches_sql, sf_dir, spark_rows
 from tunegraph.operators import hierarchy as h
 from tunegraph.plans import song_agglomerative as sa
 
@@ -14,7 +14,8 @@ def _one_at_a_time(values, k):
     lows = list(pos)
     while len(pos) > k:
         gaps = [pos[i + 1] - pos[i] for i in range(len(pos) - 1)]
-        i = gaps.index(min(gaps))
+        least = min(gaps) * (1 + 1e-12)
+        i = next(i for i, g in enumerate(gaps) if g <= least)
         pos[i:i + 2] = [(pos[i] + pos[i + 1]) / 2]
         del lows[i + 1]
     return [sum(1 for b in lows if b <= v) for v in values]
@@ -44,8 +45,7 @@ def test_merge_sorted_matches_model_on_random_inputs():
         vals = sorted({rng.choice([rng.randint(0, 30), rng.random() * 30]) for _ in range(n)})
         k = rng.randint(1, 5)
         clusters, log = h.merge_sorted(vals, vals, vals, [1] * len(vals))
-        order = sorted(log, key=lambda m: (m[1], m[0]))
-        assert order == log
+        assert all(a[1] <= b[1] * (1 + 1e-12) for a, b in zip(log, log[1:]))
         cuts = sorted(m[0] for m in log[len(log) - (k - 1):]) if k > 1 else []
         cuts = cuts if len(log) >= k - 1 else sorted(m[0] for m in log)
         got = [1 + sum(1 for c in cuts if c <= v) for v in vals]
@@ -97,3 +97,8 @@ def test_merge_log_laws(spark):
     assert list(labels.groupby("cluster").size()) == list(loud.points)
     cross = spark_rows(sa.kmeans_vs_agglomerative_loudness(spark, d))
     assert cross.points.sum() == len(labels)
+
+
+def test_evenly_spaced_values_finish(spark):
+    values = list(range(300))
+    assert _labels(spark, values, 3, local_limit=40, range_rows=60) == _one_at_a_time(values, 3)

@@ -46,16 +46,21 @@ RANGE_ROWS = 500_000
 CLUSTER_SCHEMA = "lo double, hi double, position double, points long"
 LOG_SCHEMA = "boundary double, gap double, lo double, hi double, position double, points long"
 _PHASE_SCHEMA = ("kind string, lo double, hi double, position double, points long, "
-                 "boundary double, gap double")
+                 "boundary double, gap double, step long")
+# Gaps this close, relative to the smallest, are tied: the leftmost pair merges first.
+TIE = 1e-12
 
 
 def merge_sorted(lo, hi, pos, pts, left_limit: float = math.inf, right_limit: float = math.inf,
                  target: int = 1):
     """Merge a sorted run of clusters in place of the global process, as far as is safe.
 
-    A merge of gap ``g`` runs only while ``g < left_limit`` and ``g <= right_limit`` (the gaps
-    across the run's edges) and more than ``target`` clusters remain. Returns the surviving
-    clusters and the merges as lists of tuples.
+    A merge of gap ``g`` runs only while ``g`` is below ``left_limit`` by more than a tie and
+    ``g <= right_limit`` (the gaps across the run's edges) and more than ``target`` clusters
+    remain. Returns the surviving clusters and the merges, in order, as lists of tuples.
+
+    A merge only widens the gaps beside it, so the smallest gap never falls, and a pair once tied
+    with it stays so. Tied pairs wait in ``tied``, leftmost first.
     """
     lo, hi, pos, pts = list(lo), list(hi), list(pos), [int(p) for p in pts]
     n = len(pos)
@@ -65,16 +70,31 @@ def merge_sorted(lo, hi, pos, pts, left_limit: float = math.inf, right_limit: fl
     ver = [0] * n
     heap = [(pos[i + 1] - pos[i], lo[i], i, i + 1, 0, 0) for i in range(n - 1)]
     heapq.heapify(heap)
+    tied, least = [], []
     remaining = n
     log = []
-    while heap and remaining > target:
-        g, _, i, j, vi, vj = heap[0]
-        if not (alive[i] and alive[j] and ver[i] == vi and ver[j] == vj and nxt[i] == j):
-            heapq.heappop(heap)
-            continue
-        if not (g < left_limit and g <= right_limit):
+
+    def current(entry) -> bool:
+        i, j, vi, vj = entry[-4:]
+        return alive[i] and alive[j] and ver[i] == vi and ver[j] == vj and nxt[i] == j
+
+    while remaining > target:
+        for queue in (heap, tied, least):
+            while queue and not current(queue[0]):
+                heapq.heappop(queue)
+        if not heap and not tied:
             break
-        heapq.heappop(heap)
+        bound = min(q[0][0] for q in (heap, least) if q) * (1 + TIE)
+        while heap and heap[0][0] <= bound:
+            g, at, *pair = heapq.heappop(heap)
+            heapq.heappush(tied, (at, g, *pair))
+            heapq.heappush(least, (g, at, *pair))
+        while not current(tied[0]):
+            heapq.heappop(tied)
+        _, g, i, j, _, _ = tied[0]
+        if not (g * (1 + TIE) < left_limit and g <= right_limit):
+            break
+        heapq.heappop(tied)
         boundary = lo[j]
         hi[i] = hi[j]
         pos[i] = (pos[i] + pos[j]) / 2.0
@@ -105,10 +125,10 @@ def _merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
     clusters, log = merge_sorted(pdf["lo"].to_numpy(), pdf["hi"].to_numpy(),
                                  pdf["position"].to_numpy(), pdf["points"].to_numpy(),
                                  left, right)
-    rows = [("cluster", lo, hi, p, n, None, None) for lo, hi, p, n in clusters]
-    rows += [("merge", lo, hi, p, n, b, g) for b, g, lo, hi, p, n in log]
+    rows = [("cluster", lo, hi, p, n, None, None, None) for lo, hi, p, n in clusters]
+    rows += [("merge", lo, hi, p, n, b, g, i) for i, (b, g, lo, hi, p, n) in enumerate(log)]
     return pd.DataFrame(rows, columns=["kind", "lo", "hi", "position", "points", "boundary",
-                                       "gap"])
+                                       "gap", "step"])
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -153,23 +173,31 @@ def _phase(clusters: DataFrame, n: int, range_rows: int, shift: float) -> DataFr
 def merge_log(values: DataFrame, col: str, local_limit: int = LOCAL_LIMIT,
               range_rows: int = RANGE_ROWS) -> DataFrame:
     """Every merge down to one cluster: boundary, gap, lo, hi, position, points."""
+    return _merges(values, col, local_limit, range_rows).drop("step")
+
+
+def _merges(values: DataFrame, col: str, local_limit: int, range_rows: int) -> DataFrame:
+    """The merge log with ``step``, which orders the merges of the last phase."""
     clusters = _cut(value_clusters(values, col))
     n = clusters.count()
     logs = []
-    phase = 0
-    while n > local_limit:
+    phase, idle = 0, 0
+    # evenly spaced values only merge from the left end on: after two idle phases one task goes on
+    while n > local_limit and idle < 2:
         out = _cut(_phase(clusters, n, range_rows, 0.5 * (phase % 2)))
         clusters = out.filter(F.col("kind") == "cluster").select("lo", "hi", "position", "points")
         logs.append(out.filter(F.col("kind") == "merge")
-                    .select("boundary", "gap", "lo", "hi", "position", "points"))
-        n = clusters.count()
+                    .select("boundary", "gap", "lo", "hi", "position", "points",
+                            F.lit(-1).cast("long").alias("step")))
+        before, n = n, clusters.count()
+        idle = idle + 1 if n == before else 0
         phase += 1
     last = clusters.withColumn("bucket", F.lit(0)) \
         .withColumn("left_gap", F.lit(None).cast("double")) \
         .withColumn("right_gap", F.lit(None).cast("double")) \
         .groupBy("bucket").applyInPandas(_merge_group, _PHASE_SCHEMA)
     logs.append(last.filter(F.col("kind") == "merge")
-                .select("boundary", "gap", "lo", "hi", "position", "points"))
+                .select("boundary", "gap", "lo", "hi", "position", "points", "step"))
     out = logs[0]
     for part in logs[1:]:
         out = out.unionByName(part)
@@ -180,7 +208,7 @@ def final_cuts(log: DataFrame, k: int) -> list[float]:
     """Boundaries of the last ``k - 1`` merges: the cuts between the ``k`` clusters."""
     if k <= 1:
         return []
-    rows = log.orderBy(F.col("gap").desc(), F.col("boundary").desc()).limit(k - 1) \
+    rows = log.orderBy(F.col("step").desc(), F.col("gap").desc()).limit(k - 1) \
         .select("boundary").collect()
     return sorted(r["boundary"] for r in rows)
 
@@ -199,7 +227,7 @@ def agglomerative(points: DataFrame, col: str, k: int = 3, local_limit: int = LO
 
     Returns the labelled rows, the cut values and the merge log (checkpointed).
     """
-    log = _cut(merge_log(points, col, local_limit, range_rows))
+    log = _cut(_merges(points, col, local_limit, range_rows))
     cuts = final_cuts(log, k)
     return label_by_cuts(points, col, cuts), cuts, log
 

@@ -151,10 +151,11 @@ steps(pos, lows) AS (
   SELECT list_concat(pos[1:i-1], [(pos[i] + pos[i+1]) / 2], pos[i+2:]),
          list_concat(lows[1:i], lows[i+2:])
   FROM (SELECT pos, lows,
-               list_position(g, list_min(g)) AS i
-        FROM (SELECT pos, lows,
-                     list_transform(range(1, len(pos)), lambda j: pos[j+1] - pos[j]) AS g
-              FROM steps WHERE len(pos) > {k}))
+               list_position(list_transform(g, lambda y: y <= tie), true) AS i
+        FROM (SELECT *, list_min(g) * (1 + 1e-12) AS tie
+              FROM (SELECT pos, lows,
+                           list_transform(range(1, len(pos)), lambda j: pos[j+1] - pos[j]) AS g
+                    FROM steps WHERE len(pos) > {k})))
 ),
 final AS (SELECT lows FROM steps ORDER BY len(pos) LIMIT 1)
 SELECT artist_id, x AS {field},
@@ -230,10 +231,11 @@ steps{name}(pos, lows, highs, cnt, boundary, gap, lo, hi, position, points) AS (
          list_concat(highs[1:i-1], highs[i+1:]),
          list_concat(cnt[1:i-1], [cnt[i] + cnt[i+1]], cnt[i+2:]),
          lows[i+1], g[i], lows[i], highs[i+1], (pos[i] + pos[i+1]) / 2, cnt[i] + cnt[i+1]
-  FROM (SELECT *, list_position(g, list_min(g)) AS i
-        FROM (SELECT pos, lows, highs, cnt,
-                     list_transform(range(1, len(pos)), lambda j: pos[j+1] - pos[j]) AS g
-              FROM steps{name} WHERE len(pos) > {k}))
+  FROM (SELECT *, list_position(list_transform(g, lambda y: y <= tie), true) AS i
+        FROM (SELECT *, list_min(g) * (1 + 1e-12) AS tie
+              FROM (SELECT pos, lows, highs, cnt,
+                           list_transform(range(1, len(pos)), lambda j: pos[j+1] - pos[j]) AS g
+                    FROM steps{name} WHERE len(pos) > {k})))
 )"""
 
 

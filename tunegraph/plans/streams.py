@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tunegraph.session import scratch_path
 from tunegraph.streaming import deliveries as sd
 
-LANDING_FILE = "song_file_lines.parquet"
+# In braces it is a pattern, which the stream reader takes for a file and for a folder of files.
+LANDING_TABLE = "{song_file_lines.parquet}"
 
 
 def _run(spark: SparkSession, data_dir: str, name: str, process) -> str:
     root = scratch_path(spark, name)
-    sd.run_stream(sd.landing_stream(spark, data_dir, LANDING_FILE), process, root)
+    sd.run_stream(sd.landing_stream(spark, f"{data_dir}/{LANDING_TABLE}"), process, root)
     return root
 
 
@@ -48,7 +49,7 @@ def stream_latest_track_versions(spark: SparkSession, data_dir: str) -> DataFram
 def stream_hourly_deliveries_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly lines per kind, dropping lines more than an hour behind the watermark."""
     root = scratch_path(spark, "stream-hourly-watermarked")
-    counts = sd.hourly_watermarked(sd.landing_stream(spark, data_dir, LANDING_FILE))
+    counts = sd.hourly_watermarked(sd.landing_stream(spark, f"{data_dir}/{LANDING_TABLE}"))
     q = counts.writeStream.format("parquet").outputMode("append") \
         .option("path", f"{root}/hourly").option("checkpointLocation", f"{root}/_checkpoint") \
         .trigger(availableNow=True).start()
