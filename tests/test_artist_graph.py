@@ -1,7 +1,7 @@
 import pandas as pd
 import pytest
 
-from conftest import assert_matches_sql, duck, same_rows, sf_dir, spark_rows
+from comparing import assert_matches_sql, duck, same_rows, sf_dir, spark_rows
 from tunegraph.operators import graph as g
 from tunegraph.plans import artist_graph as ag
 

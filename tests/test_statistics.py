@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import duck, sf_dir, spark_rows
+from comparing import duck, sf_dir, spark_rows
 from tunegraph.functions.sql import valid_double_sql
 from tunegraph.plans import statistics as st
 from tunegraph.sources.tables import NUMERIC_FEATURES

@@ -4,8 +4,9 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from comparing import sf_dir
 from tunegraph.plans import deliveries as dv
+from tunegraph.plans import streams
 from tunegraph.sources import landing as ld
 from tunegraph.streaming import deliveries as sd
 
@@ -113,7 +114,7 @@ def test_keyed_stream_results_match_batch(spark, landing_parts, scratch_dir):
 @pytest.mark.parametrize("name", ["stream_ingest_deliveries", "stream_artist_song_counts",
                                   "stream_hourly_deliveries", "stream_latest_track_versions"])
 def test_registered_streams_match_reference_sql(spark, name):
-    from conftest import assert_matches_sql
+    from comparing import assert_matches_sql
     from tunegraph.plans import streams
     d = sf_dir("sf0.01")
     assert_matches_sql(getattr(streams, name)(spark, d), getattr(streams, name.upper() + "_SQL"), d)
@@ -127,3 +128,10 @@ def test_watermarked_counts_never_exceed_full_counts(spark):
     full = {(r.window_start, r.kind): r.lines
             for r in streams.stream_hourly_deliveries(spark, d).collect()}
     assert wm and all(v <= full[k] for k, v in wm.items())
+
+
+def test_landing_table_in_one_file_or_in_several(spark, scratch_dir):
+    lines = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "song_file_lines.parquet"))
+    lines.repartition(3).write.parquet(scratch_dir + "/song_file_lines.parquet")
+    for query in (streams.stream_hourly_deliveries, streams.stream_latest_track_versions):
+        assert _bag(query(spark, scratch_dir)) == _bag(query(spark, sf_dir("sf0.001")))

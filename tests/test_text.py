@@ -50,3 +50,11 @@ def test_writers_refuse_existing_paths(spark, scratch_dir):
     q = os.path.join(scratch_dir, "by_cluster")
     sinks.write_by_cluster(df, q)
     assert os.path.isdir(os.path.join(q, "cluster=0"))
+
+
+def test_nulls_keep_their_place(spark, scratch_dir):
+    rows = [("a", None, "c"), (None, "b", None), ("", None, ""), (None, None, None)]
+    df = spark.createDataFrame(rows, "k string, v string, w string")
+    write_delimited(df, scratch_dir + "/nulls", ["k", "v", "w"])
+    got = read_delimited(spark, scratch_dir + "/nulls", ["k", "v", "w"])
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)

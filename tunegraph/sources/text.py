@@ -19,25 +19,21 @@ from pyspark.sql import functions as F
 
 from tunegraph.sources.tables import SIMILARITY_COLUMNS, SONG_COLUMNS, TERM_COLUMNS
 
+# Stands for a null field in written files; an empty field is an empty text.
+NULL_FIELD = "\\N"
 # Distinct header texts at or below this count are broadcast to drop header lines.
 BROADCAST_HEADERS = 10_000
 
 
-def _first_lines(batches):
-    seen: set = set()
-    for pdf in batches:
-        starts = pdf[pdf["block"] == 0].drop_duplicates("file", keep="first")
-        starts = starts[~starts["file"].isin(seen)]
-        seen.update(starts["file"])
-        yield pd.DataFrame({"header": starts["value"]})
-
-
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The lines of the text files at ``path`` with every header line removed."""
     raw = spark.read.text(path).select(
         "value", F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"))
-    headers = raw.mapInPandas(_first_lines, "header string").distinct()
+    # rows of a split are numbered in the order of its lines
+    headers = raw.filter("block = 0").withColumn("place", F.monotonically_increasing_id()) \
+        .groupBy("file").agg(F.min_by("value", "place").alias("header")) \
+        .select("header").distinct()
     n = headers.count()
     if n <= BROADCAST_HEADERS:
         headers = F.broadcast(headers)
@@ -49,7 +45,8 @@ def read_delimited(spark: SparkSession, path: str | list[str], columns: list[str
     """Text files as string columns named by position."""
     parts = F.split(F.col("value"), ";", -1)
     return read_lines(spark, path).select(
-        *[F.get(parts, i).alias(name) for i, name in enumerate(columns)])
+        *[F.nullif(F.get(parts, i), F.lit(NULL_FIELD)).alias(name)
+          for i, name in enumerate(columns)])
 
 
 def read_songs(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -66,8 +63,9 @@ def read_similar_artists(spark: SparkSession, path: str | list[str]) -> DataFram
 
 
 def to_lines(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows as ``;``-joined text lines (a value column); trailing nulls leave the line short."""
-    return df.select(F.concat_ws(";", *[F.col(c) for c in columns]).alias("value"))
+    """Rows as ``;``-joined text lines (a value column), nulls marked so that no field moves."""
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit(NULL_FIELD)) for c in columns]
+    return df.select(F.concat_ws(";", *fields).alias("value"))
 
 
 def write_delimited(df: DataFrame, path: str, columns: list[str]) -> None:

@@ -19,7 +19,6 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tunegraph.sources import landing as ld
 
@@ -29,12 +28,10 @@ LANDING_SCHEMA = ("line_id long, file_name string, line_no int, line string, "
 BatchFn = Callable[[DataFrame, int, str], None]
 
 
-def landing_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def landing_stream(spark: SparkSession, folder: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing table as a stream of the Parquet files in ``folder``."""
+    """The landing table as a stream of the Parquet files in ``folder`` (or matching a pattern)."""
     reader = spark.readStream.schema(LANDING_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -63,10 +60,11 @@ def _write(df: DataFrame, root: str, table: str, batch_id: int) -> None:
 def read_table(spark: SparkSession, root: str, table: str,
                before: int | None = None) -> DataFrame | None:
     """The batches of ``table`` (optionally only those before batch ``before``)."""
-    try:
-        df = spark.read.parquet(f"{root.rstrip('/')}/{table}")
-    except AnalysisException:
+    path = f"{root.rstrip('/')}/{table}"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
         return None
+    df = spark.read.parquet(path)
     if before is not None:
         df = df.filter(F.col("batch") < before)
     return df
@@ -169,11 +167,16 @@ def artist_counts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Hourly line counts per kind
 
+def _utc_hour(at: str):
+    """The start of the hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(at)) / 3600) * 3600)
+
+
 def hourly_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     batch = batch.persist()
     try:
         c = _classified(batch, batch_id, root)
-        _write(c.groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "kind").agg(
+        _write(c.groupBy(_utc_hour("received_at").alias("window_start"), "kind").agg(
             F.count(F.lit(1)).alias("lines"),
             F.count(F.when(F.col("is_header"), 1)).alias("header_lines"),
             F.count(F.when(F.col("reason").isNotNull(), 1)).alias("bad_lines"),
