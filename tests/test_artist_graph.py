@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from comparing import assert_matches_sql, duck, same_rows, sf_dir, spark_rows
+from tunegraph.plans import artist_graph
 from tunegraph.operators import graph as g
 from tunegraph.plans import artist_graph as ag
 
@@ -175,3 +176,8 @@ def test_components_match_union_find(spark):
         members.setdefault(c, []).append(v)
     expected = {v: (min(members[c]), len(members[c])) for v, c in comp.items()}
     assert {r.artist_id: (r.component_id, r.component_size) for r in got.itertuples()} == expected
+
+
+def test_song_title_duplicates(spark):
+    got = artist_graph.song_title_duplicates(spark, sf_dir("sf0.01"))
+    assert_matches_sql(got, artist_graph.SONG_TITLE_DUPLICATES_SQL, sf_dir("sf0.01"))

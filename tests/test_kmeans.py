@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparing import assert_matches_sql, sf_dir, spark_rows
+from tunegraph.plans import song_kmeans
 from tunegraph.operators.kmeans import assign_nearest, kmeans
 from tunegraph.plans import song_kmeans as sk
 
@@ -110,3 +111,14 @@ def test_converged_labels_are_stable(spark):
                    key=str)
         b = sorted(map(tuple, ten.collect()), key=str)
         assert a == b
+
+
+def test_k_sweep_equals_plain_rounds(spark):
+    points = spark_rows(song_kmeans.kmeans_loudness(spark, sf_dir("sf0.001")))["loudness"].to_numpy()
+    for r in song_kmeans.kmeans_loudness_k_sweep(spark, sf_dir("sf0.001")).collect():
+        centres = [points.min() + i * (points.max() - points.min()) / (r.k - 1) for i in range(r.k)]
+        for _ in range(10):
+            away = abs(points[:, None] - centres)
+            label = away.argmin(axis=1)
+            centres = [points[label == i].mean() if (label == i).any() else c for i, c in enumerate(centres)]
+        assert r.points == len(points) and r.sse == pytest.approx((away.min(axis=1) ** 2).sum())

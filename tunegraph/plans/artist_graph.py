@@ -77,6 +77,37 @@ def song_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.filter(F.col("tracks") >= 2)
 
 
+def song_title_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks of one artist that share a title apart from case, spacing and quotes.
+
+    ``shares_song_id`` tells which of them also share a song id with another track.
+    """
+    key = F.trim(F.regexp_replace(F.lower(F.replace("title", F.lit('"'), F.lit(""))), r"(?U)\s+", " "))
+    shared = song_id_conflicts(spark, data_dir).select("song_id", F.lit(True).alias("shared"))
+    tracks = songs(spark, data_dir).select("artist_id", key.alias("title_key"), "track_id", "song_id") \
+        .filter("artist_id is not null and title_key != ''").join(shared, "song_id", "left") \
+        .groupBy("artist_id", "title_key", "track_id") \
+        .agg(F.count(F.lit(1)).alias("rows"), F.max(F.coalesce("shared", F.lit(False))).alias("shares_song_id"))
+    groups = tracks.groupBy("artist_id", "title_key").agg(F.count("track_id").alias("group_tracks")) \
+        .filter("group_tracks > 1")
+    return tracks.join(groups, ["artist_id", "title_key"]) \
+        .select("artist_id", "title_key", "track_id", "group_tracks", "rows", "shares_song_id")
+
+
+SONG_TITLE_DUPLICATES_SQL = r"""
+WITH s AS (SELECT artist_id, track_id, song_id,
+                  trim(regexp_replace(lower(replace(title, '"', '')), '[\s\x0B\x{85}\p{Z}]+', ' ', 'g')) AS title_key
+           FROM song_info),
+shared AS (SELECT song_id FROM song_info WHERE song_id IS NOT NULL
+           GROUP BY song_id HAVING count(DISTINCT track_id) > 1),
+t AS (SELECT artist_id, title_key, track_id, count(*) AS rows,
+             bool_or(coalesce(song_id IN (SELECT song_id FROM shared), false)) AS shares_song_id
+      FROM s WHERE artist_id IS NOT NULL AND title_key != '' GROUP BY ALL)
+SELECT artist_id, title_key, track_id, count(*) OVER g AS group_tracks, rows, shares_song_id FROM t
+WINDOW g AS (PARTITION BY artist_id, title_key) QUALIFY group_tracks > 1
+"""
+
+
 # ---------------------------------------------------------------------------------------
 # The similar-artist list and the shared-term graph
 

@@ -87,6 +87,22 @@ def kmeans_tempo_k5(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.labels.select("song_id", "tempo", "cluster")
 
 
+def kmeans_loudness_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared error of loudness k-means for k from 2 to 8, to choose k by the elbow.
+
+    Seeds are spread evenly from the smallest to the largest value.
+    """
+    song_info = songs(spark, data_dir)
+    ends = analysis_points(song_info, "loudness").agg(F.min("loudness"), F.max("loudness"), F.count("loudness")).first()
+    rows = []
+    if ends[2]:
+        for k in range(2, 9):
+            seeds = [ends[0] + i * (ends[1] - ends[0]) / (k - 1) for i in range(k)]
+            last = run_analysis(song_info, "loudness", seeds=seeds).trace[-1]
+            rows.append((k, ends[2], float(last.sse)))
+    return spark.createDataFrame(rows, "k int, points long, sse double")
+
+
 def nearest_centroid_loudness(spark: SparkSession, data_dir: str) -> DataFrame:
     """One assignment to the loudness seeds, with the distance to the chosen seed."""
     features, seeds = ANALYSES["loudness"]
