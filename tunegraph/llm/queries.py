@@ -16,8 +16,6 @@ from tunegraph.llm.url_trust import Rule
 from tunegraph.operators.ranking import global_rank
 from tunegraph.session import written
 
-#: Labels of one document in five are never learned from.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 #: Weights that sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -34,9 +32,14 @@ def tokenizer(spark: SparkSession) -> Tokenizer:
     return Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def held_out() -> Column:
+    """True for one document in five, whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def ranking(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.Ranking | None:
     """The quality ranking learned from the labels that are not held out."""
-    return quality.fit_ranking(docs, table(spark, data_dir, "labels").filter(~HELD_OUT), F.col("quality") == 1)
+    return quality.fit_ranking(docs, table(spark, data_dir, "labels").filter(~held_out()), F.col("quality") == 1)
 
 
 def sha256(raw: Column) -> Column:
@@ -47,7 +50,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, and whether it is good enough to keep."""
     docs = table(spark, data_dir, "documents")
     score = quality.quality_score(ranking(spark, docs, data_dir), F.col("text"))
-    return docs.select("doc_id", HELD_OUT.alias("held_out"), score.alias("score")) \
+    return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")) \
         .withColumn("predicted", (F.col("score") >= quality.KEEP_AT).cast("int"))
 
 
