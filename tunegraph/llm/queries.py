@@ -16,7 +16,6 @@ from tunegraph.llm.url_trust import Rule
 from tunegraph.operators.ranking import global_rank
 from tunegraph.session import written
 
-
 #: Weights that sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
