@@ -25,16 +25,18 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunegraph.operators.ranking import global_rank
-from tunegraph.session import checkpoint_root
+from tunegraph.session import checkpoint_root, written
 
 # Largest (centre, weight) group whose members are ranked by a window inside one task.
 WINDOW_GROUP_LIMIT = 2_000_000
 # Largest centre set shipped to executors as a broadcast relation.
 BROADCAST_CENTRE_LIMIT = 100_000
+# Listings of one artist that are joined with its terms in one task.
+LISTINGS_PER_TASK = 1_000_000
 
 
 def term_sets(artist_term: DataFrame) -> DataFrame:
@@ -51,25 +53,48 @@ def distinct_pairs(similarity: DataFrame) -> DataFrame:
         .select("artist_id", "similar_id").distinct()
 
 
-def weighted_pairs(artist_term: DataFrame, similarity: DataFrame) -> DataFrame:
-    """One row per distinct listed pair whose ends both have terms: a, b, weight."""
+def shared_terms(ta: Column, tb: Column) -> Column:
+    """Edge weight: the number of terms in both sets."""
+    return F.size(F.array_intersect(ta, tb)).cast("int")
+
+
+def shared_part(ta: Column, tb: Column) -> Column:
+    """Edge weight: the terms in both sets as a part of those in at least one."""
+    return F.size(F.array_intersect(ta, tb)) / F.size(F.array_union(ta, tb))
+
+
+def weighted_pairs(artist_term: DataFrame, similarity: DataFrame, weight=shared_terms,
+                   listings: int = LISTINGS_PER_TASK) -> DataFrame:
+    """One row per distinct listed pair whose ends both have terms: a, b, weight.
+
+    A popular artist may end a large share of all pairs, each carrying a term set by then. Artists
+    in more than ``listings`` pairs are split over several keys, and their terms repeated for each.
+    There is at most one such artist per ``listings`` pairs, so the list of them stays small.
+    """
     sets = term_sets(artist_term).select("artist_id", "terms")
     left = sets.select(F.col("artist_id").alias("a"), F.col("terms").alias("ta"))
     right = sets.select(F.col("artist_id").alias("b"), F.col("terms").alias("tb"))
     pairs = distinct_pairs(similarity).select(F.col("artist_id").alias("a"),
                                               F.col("similar_id").alias("b"))
-    j = pairs.join(left, "a").join(right, "b")
-    return j.select("a", "b", F.size(F.array_intersect("ta", "tb")).cast("int").alias("weight"))
+    popular = pairs.groupBy("b").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > listings) \
+        .select("b", F.ceil(F.col("n") / listings).cast("int").alias("parts"))
+    parts = F.coalesce("parts", F.lit(1))
+    pairs = pairs.join(F.broadcast(popular), "b", "left") \
+        .select("a", "b", F.pmod(F.xxhash64("a"), parts).cast("int").alias("part"))
+    right = right.join(F.broadcast(popular), "b", "left") \
+        .select("b", "tb", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    j = pairs.join(left, "a").join(right, ["b", "part"])
+    return j.select("a", "b", weight(F.col("ta"), F.col("tb")).alias("weight"))
 
 
 def commonality_graph(artist_term: DataFrame, similarity: DataFrame,
-                      distinct: bool = False) -> DataFrame:
+                      distinct: bool = False, weight=shared_terms) -> DataFrame:
     """Undirected edges src, dst, weight: both directions of every weighted pair.
 
     Each weighted pair is exploded into its two directions, so the pairs and their term-set
     joins are computed once (a union of two projections would plan them twice).
     """
-    w = weighted_pairs(artist_term, similarity)
+    w = weighted_pairs(artist_term, similarity, weight)
     both = F.explode(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
                              F.struct(F.col("b").alias("src"), F.col("a").alias("dst"))))
     edges = w.select(both.alias("e"), "weight").select("e.src", "e.dst", "weight")
@@ -94,7 +119,7 @@ def assign_to_centres(edges: DataFrame, centres: list[str]) -> DataFrame:
         F.min_by(F.struct("dst", "weight"), F.struct((-F.col("weight")).alias("nw"),
                                                      F.col("dst"))).alias("b"))
     return best.select(F.col("src").alias("artist_id"), F.col("b.dst").alias("center_id"),
-                       F.col("b.weight").cast("int").alias("weight"))
+                       F.col("b.weight").alias("weight"))
 
 
 def median_members(assignment: DataFrame) -> DataFrame:
@@ -104,7 +129,7 @@ def median_members(assignment: DataFrame) -> DataFrame:
     order. Counts per (centre, weight) locate the weight group holding it and the rank
     inside that group; only that group is ranked.
     """
-    spark = assignment.sparkSession
+    spark, kind = assignment.sparkSession, dict(assignment.dtypes)["weight"]
     counts = assignment.groupBy("center_id", "weight").count().collect()
     per_centre: dict[str, list[tuple[int, int]]] = {}
     for r in counts:
@@ -116,15 +141,15 @@ def median_members(assignment: DataFrame) -> DataFrame:
         want = n // 2
         for w, k in sorted(groups):
             if want < k:
-                targets.append((c, int(w), int(want), int(n)))
+                targets.append((c, w, int(want), int(n)))
                 largest = max(largest, k)
                 break
             want -= k
     if not targets:
         return spark.createDataFrame([], "center_id string, n_members bigint, "
-                                         "next_center_id string, next_weight int")
+                                         f"next_center_id string, next_weight {kind}")
     tdf = F.broadcast(spark.createDataFrame(
-        targets, "center_id string, t_weight int, t_index int, n_members bigint"))
+        targets, f"center_id string, t_weight {kind}, t_index int, n_members bigint"))
     group = assignment.join(tdf, (assignment["center_id"] == tdf["center_id"])
                             & (assignment["weight"] == tdf["t_weight"])) \
         .select(assignment["center_id"], "artist_id", "weight", "t_index", "n_members")
@@ -138,7 +163,7 @@ def median_members(assignment: DataFrame) -> DataFrame:
             .filter(F.col("g") - F.col("g0") == F.col("t_index"))
     return picked.select("center_id", F.col("n_members").cast("long").alias("n_members"),
                          F.col("artist_id").alias("next_center_id"),
-                         F.col("weight").cast("int").alias("next_weight"))
+                         F.col("weight").alias("next_weight"))
 
 
 @dataclass
@@ -152,6 +177,7 @@ class GraphRound:
 class GraphClustering:
     assignment: DataFrame
     rounds: list[GraphRound] = field(default_factory=list)
+    assignments: list[DataFrame] = field(default_factory=list)
     repeats_round: int | None = None
 
 
@@ -164,16 +190,17 @@ def candidate_edges(edges: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def cluster_graph(edges: DataFrame, candidates: DataFrame, seeds: list[str], rounds: int = 10,
-                  until_repeat: bool = False) -> GraphClustering:
+                  until_repeat: bool = False, keep_rounds: bool = False) -> GraphClustering:
     """Run the assign / re-centre rounds from ``seeds``.
 
     With ``until_repeat`` the loop stops at the first round whose starting centre set was
     seen at the start of an earlier round, or after ``rounds`` rounds; that round still
-    assigns members.
+    assigns members. With ``keep_rounds`` the result has every round's assignment.
     """
     ce = candidate_edges(edges, candidates)
     centres = sorted(set(seeds))
     history: list[GraphRound] = []
+    kept: list[DataFrame] = []
     seen: dict[tuple, int] = {}
     assignment = None
     repeats = None
@@ -186,6 +213,8 @@ def cluster_graph(edges: DataFrame, candidates: DataFrame, seeds: list[str], rou
             assignment.unpersist()
         # Read twice (median counts, then the median pick); the lineage behind it is short.
         assignment = assign_to_centres(ce, centres).persist(StorageLevel.MEMORY_AND_DISK)
+        if keep_rounds:
+            kept.append(written(assignment, "graph-round"))
         med = median_members(assignment).collect()
         history.append(GraphRound(r, centres, {m["center_id"]: m["n_members"] for m in med}))
         if repeats is not None or r == rounds:
@@ -193,4 +222,4 @@ def cluster_graph(edges: DataFrame, candidates: DataFrame, seeds: list[str], rou
         centres = sorted({m["next_center_id"] for m in med})
         if not centres:
             break
-    return GraphClustering(assignment, history, repeats)
+    return GraphClustering(assignment, history, kept, repeats)

@@ -6,10 +6,14 @@ holds ``song_info``, ``artist_term`` and ``artist_similarity`` as Parquet.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunegraph.operators import directory
 from tunegraph.operators import graph as g
+from tunegraph.operators import links
 from tunegraph.operators import popularity as pop
 from tunegraph.operators.components import connected_components
 from tunegraph.sources.tables import artist_terms, similar_artists, songs
@@ -214,13 +218,14 @@ def commonality_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # Clustering on the graph
 
 def _clustering(spark: SparkSession, data_dir: str, n: int = SEEDS, rounds: int = ROUNDS,
-                until_repeat: bool = False) -> g.GraphClustering:
+                until_repeat: bool = False, keep_rounds: bool = False,
+                weight=g.shared_terms) -> g.GraphClustering:
     song_info, terms, sim = _inputs(spark, data_dir)
     scored = pop.scored_artists(song_info, sim)
     seeds = [r["artist_id"] for r in
              pop.top_artists(song_info, sim, n).select("artist_id").collect()]
-    edges = g.commonality_graph(terms, sim)
-    return g.cluster_graph(edges, scored.select("artist_id"), seeds, rounds, until_repeat)
+    edges = g.commonality_graph(terms, sim, weight=weight)
+    return g.cluster_graph(edges, scored.select("artist_id"), seeds, rounds, until_repeat, keep_rounds)
 
 
 def graph_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,6 +233,46 @@ def graph_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clustering(spark, data_dir).assignment.select("center_id", "artist_id", "weight")
 
 
+def graph_clusters_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final clusters where edges weigh the part of their terms that two artists share."""
+    return _clustering(spark, data_dir, weight=g.shared_part).assignment.select("center_id", "artist_id", "weight")
+
+
+def graph_cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the clusters of each round overlap with those of the round before, and which centres return."""
+    kept = _clustering(spark, data_dir, keep_rounds=True).assignments
+    rounds = reduce(DataFrame.unionByName, (a.select(F.lit(i).alias("round"), "artist_id", "center_id")
+                                            for i, a in enumerate(kept, 1)))
+    # at most 30 centres a round
+    earlier = F.lag("round").over(Window.partitionBy("center_id").orderBy("round"))
+    sizes = rounds.groupBy("round", "center_id").agg(F.count("artist_id").alias("members")) \
+        .withColumn("last_round_as_center", earlier)
+    before = rounds.select((F.col("round") + 1).alias("round"), "artist_id", F.col("center_id").alias("previous_center_id"))
+    previous = sizes.select((F.col("round") + 1).alias("round"), F.col("center_id").alias("previous_center_id"),
+                            F.col("members").alias("previous_members"))
+    shared = rounds.join(before, ["round", "artist_id"]).groupBy("round", "previous_center_id", "center_id") \
+        .agg(F.count("artist_id").alias("shared"))
+    either = F.col("previous_members") + F.col("members") - F.col("shared")
+    return shared.join(sizes, ["round", "center_id"]).join(previous, ["round", "previous_center_id"]) \
+        .select("round", "previous_center_id", "center_id", "previous_members", "members", "shared",
+                (F.col("shared") / either).alias("overlap"), "last_round_as_center")
+
+
+def artist_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every artist's standing among those that list it as similar."""
+    return links.pagerank(similar_artists(spark, data_dir))
+
+
+def similar_artist_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten artists missing from each similar-artist list that its artists list."""
+    return links.suggested_artists(similar_artists(spark, data_dir), artist_terms(spark, data_dir))
+
+
+def artist_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per artist from the attributes on its song rows."""
+    return directory.artist_directory(songs(spark, data_dir))
+
+
 def nested_clusters(assignment: DataFrame) -> DataFrame:
     """One record per centre with its members sorted by artist_id, then weight."""
     return assignment.groupBy("center_id").agg(
@@ -568,3 +613,14 @@ LEFT JOIN members m ON m.r = st.r AND m.center_id = st.center_id
 
 
 GRAPH_CENTER_CYCLE_SQL = _center_cycle_sql()
+
+SIMILAR_ARTIST_SUGGESTIONS_SQL = """
+WITH l AS (SELECT DISTINCT artist_id AS a, similar_id AS b FROM artist_similarity WHERE artist_id != similar_id),
+t AS (SELECT DISTINCT artist_id, term FROM artist_term WHERE term IS NOT NULL),
+c AS (SELECT x.a, y.b AS c, count(*) AS via FROM l x JOIN l y ON x.b = y.a
+      WHERE x.a != y.b AND (x.a, y.b) NOT IN (SELECT (a, b) FROM l) GROUP BY ALL),
+w AS (SELECT c.a, c.c, any_value(via) AS via, count(u.term) AS shared FROM c
+      LEFT JOIN t ON t.artist_id = c.a LEFT JOIN t u ON u.artist_id = c.c AND u.term = t.term GROUP BY ALL)
+SELECT a AS artist_id, row_number() OVER (PARTITION BY a ORDER BY via DESC, shared DESC, c) AS rank,
+       c AS suggested_id, via, shared AS shared_terms FROM w QUALIFY rank <= 10
+"""

@@ -15,6 +15,8 @@ from tunegraph.sources import landing as ld
 from tunegraph.sources.tables import (NUMERIC_FEATURES, SONG_COLUMNS, landed_lines,
                                       song_features as project_features, songs)
 from tunegraph.functions.numbers import valid_double
+from tunegraph.session import scratch_path
+from tunegraph.sources.versions import replace
 
 
 def parse_song_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +35,8 @@ def parse_similarity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_song_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line that cannot be loaded, with the reason."""
-    return ld.quarantined(landed_lines(spark, data_dir))
+    """The table of delivered lines that cannot be loaded, with the reasons, as written."""
+    return replace(ld.quarantined(landed_lines(spark, data_dir)), scratch_path(spark, "quarantine"))
 
 
 def delivery_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +88,8 @@ def merge_deliveries(song_info: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def upsert_song_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The song table after merging every delivered song version."""
-    return merge_deliveries(songs(spark, data_dir), landed_lines(spark, data_dir))
+    """The song table after merging every delivered song version, as written."""
+    return replace(merge_deliveries(songs(spark, data_dir), landed_lines(spark, data_dir)), scratch_path(spark, "song_info"))
 
 
 def song_features(spark: SparkSession, data_dir: str) -> DataFrame:

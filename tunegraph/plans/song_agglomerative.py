@@ -7,10 +7,11 @@ number (1.. by ascending position). The hotness analysis reads ``song_hotness``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunegraph.operators import hierarchy as h
+from tunegraph.operators.directory import commonest_attributes
 from tunegraph.operators.kmeans import assign_nearest
 from tunegraph.plans.song_kmeans import run_analysis
 from tunegraph.sources.tables import numeric_features, songs
@@ -103,6 +104,24 @@ def agglomerative_cluster_bounds(spark: SparkSession, data_dir: str) -> DataFram
     return out
 
 
+def agglomerative_cluster_artists(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """The artists with most songs in each of the three loudness clusters, by name.
+
+    Spark keeps only the first ``top`` of a cluster in each partition before it ranks them together.
+    """
+    song_info = songs(spark, data_dir)
+    labelled, _, _ = clustered(song_info, "loudness")
+    counts = labelled.groupBy("cluster", "artist_id").agg(
+        F.count(F.lit(1)).alias("songs"), F.min("loudness").alias("lo"), F.max("loudness").alias("hi"))
+    ranges = counts.groupBy("cluster").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    best = Window.partitionBy("cluster").orderBy(F.desc("songs"), "artist_id")
+    ranked = counts.filter("artist_id is not null").withColumn("rank", F.row_number().over(best)) \
+        .filter(F.col("rank") <= top).select("cluster", "rank", "artist_id", "songs")
+    names = commonest_attributes(song_info.join(F.broadcast(ranked.select("artist_id")), "artist_id", "left_semi"), ["artist_name"])
+    return ranked.join(ranges, "cluster").join(names, "artist_id", "left") \
+        .select("cluster", "lo", "hi", "rank", "artist_id", "artist_name", "songs")
+
+
 def kmeans_vs_agglomerative_loudness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows by loudness k-means label and bottom-up loudness cluster.
 

@@ -103,6 +103,28 @@ def kmeans_loudness_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "k int, points long, sse double")
 
 
+def kmeans_year_decades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of release years from one seed per decade, beside the decades themselves.
+
+    A year of 0 is unknown. There are at most 1,000 decades, so their counts fit the driver.
+    """
+    years = numeric_features(songs(spark, data_dir), ["year"]).filter("year between 1 and 9999 and year = floor(year)")
+    decade = (F.floor(F.col("year") / 10) * 10).cast("int")
+    decades = {r["decade"]: r["count"] for r in years.groupBy(decade.alias("decade")).count().collect()}
+    rows = []
+    if decades:
+        first = sorted(decades)
+        result = kmeans(years, ["year"], [d + 4.5 for d in first], ITERATIONS)
+        found = {r["cluster"]: r for r in result.labels.groupBy("cluster").agg(
+            F.count("year").alias("n"), F.min("year").alias("lo"), F.max("year").alias("hi")).collect()}
+        for i, d in enumerate(first):
+            n, lo, hi = (found[i][c] for c in ("n", "lo", "hi")) if i in found else (0, None, None)
+            rows.append((d, decades[d], float(result.trace[-1].centroids[i][0]), n,
+                         *((int(lo), int(hi), int(lo) - d) if n else (None, None, None))))
+    return spark.createDataFrame(rows, "decade int, decade_songs long, centroid double, songs long, "
+                                       "first_year int, last_year int, break_shift int")
+
+
 def nearest_centroid_loudness(spark: SparkSession, data_dir: str) -> DataFrame:
     """One assignment to the loudness seeds, with the distance to the chosen seed."""
     features, seeds = ANALYSES["loudness"]

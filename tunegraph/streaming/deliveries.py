@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegraph.sources import landing as ld
+from tunegraph.sources.versions import current, replace
 
 LANDING_SCHEMA = ("line_id long, file_name string, line_no int, line string, "
                   "received_at timestamp")
@@ -224,9 +225,18 @@ def latest_versions_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def latest_versions(spark: SparkSession, root: str) -> DataFrame:
-    t = read_table(spark, root, "track_versions")
-    merged = t.groupBy("track_id").agg(
+    """The table with one row per track, after adding the batches that it lacks.
+
+    Call it between runs of the stream. The table is replaced as a whole under ``<root>/tracks``;
+    the latest batch in it tells which ones are new, so none is added twice.
+    """
+    new = read_table(spark, root, "track_versions")
+    table = current(spark, f"{root}/tracks")
+    if table is not None:
+        done = table.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+        new = table.unionByName(new.filter(F.col("batch") > done))
+    merged = replace(new.groupBy("track_id").agg(
         F.max_by("v", F.struct("v.received_at", "v.line_id")).alias("v"),
-        F.sum("versions").cast("long").alias("versions"))
+        F.sum("versions").cast("long").alias("versions"), F.max("batch").alias("batch")), f"{root}/tracks")
     return merged.select("track_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION_FIELDS],
                          "versions")
