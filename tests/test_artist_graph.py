@@ -181,3 +181,15 @@ def test_components_match_union_find(spark):
 def test_song_title_duplicates(spark):
     got = artist_graph.song_title_duplicates(spark, sf_dir("sf0.01"))
     assert_matches_sql(got, artist_graph.SONG_TITLE_DUPLICATES_SQL, sf_dir("sf0.01"))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_clusters_by_shared_part_match_direct_model(spark, sf):
+    d = sf_dir(sf)
+    terms = {a: set(t) for a, t in spark_rows(ag.artist_term_sets(spark, d))[["artist_id", "terms"]].values}
+    edges = _edges(spark, d)
+    edges["weight"] = [len(terms[a] & terms[b]) / len(terms[a] | terms[b]) for a, b in zip(edges.src, edges.dst)]
+    scored = spark_rows(ag.artist_popularity(spark, d))
+    expected, _ = _model_clusters(edges, set(scored.artist_id), list(spark_rows(ag.top_artists(spark, d)).artist_id), 10)
+    got, key = spark_rows(ag.graph_clusters_jaccard(spark, d)), ["center_id", "artist_id", "weight"]
+    assert sorted(map(tuple, got[key].values)) == sorted(map(tuple, expected[key].values))
