@@ -21,25 +21,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.filter("id = component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each near-duplicate group: that with the least id, the first row where ids repeat.
+
+    A document without an id comes after those that have one.
+    """
+    row = F.monotonically_increasing_id().alias("row")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    first = groups.filter("id.row = component_id.row").select("id.row")
+    return docs.select(row, F.struct("*").alias("doc")).join(first, "row", "left_semi").select("doc.*")
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, without the passages that occur elsewhere too."""
-    found = repeated_passages.repeated_spans(docs, spans_col="_spans")
-    kept = repeated_passages.without_spans(F.col("text"), F.col("_spans"), whole_characters=True).cast("string")
-    text = F.when(F.size("_spans") > 0, kept).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = repeated_passages.repeated_spans(docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("doc")))
+    kept = repeated_passages.without_spans(F.col("text"), F.col("spans"), whole_characters=True).cast("string")
+    text = F.when(F.size("spans") > 0, kept).otherwise(F.col("text"))
+    return found.select("doc.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, each as often as its source's weight asks for."""
-    sized = docs.withColumn("size", mixing.word_count(F.col("text")))
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.struct("*").alias("doc"))
     mixed = mixing.mix(sized, source_schedule(docs), cut=False)
-    return mixing.in_training_order(mixed).select(docs.columns)
+    return mixing.in_training_order(mixed).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def test_near_vectors_equal_brute_force(spark):
 def test_search_finds_the_nearest(spark):
     points = made()
     table = spark.createDataFrame([(i, p.tolist(), 0, "") for i, p in enumerate(points)] + ODD[:4], VECTORS)
-    got = vector_search.nearest(table, table.filter("vec_id % 20 = 0"), 10, cell_rows=200).collect()
+    got = vector_search.nearest(table, table.filter("vec_id % 20 = 0"), 10, cell_rows=200, query_rows=20).collect()
     found = {}
     for r in sorted(got, key=lambda r: r["rank"]):
         found.setdefault(r.query_id, []).append((r.vec_id, r.score))

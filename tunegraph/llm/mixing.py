@@ -75,15 +75,17 @@ def mix(docs: DataFrame, schedule: DataFrame, share: float = 1.5, most_repeats:
         id_col: str = "doc_id") -> DataFrame:
     """Every row with its source's ``source_size`` and ``target``, and its ``turns`` in the mix.
 
-    ``docs`` has columns ``source`` and ``size`` besides any others; ``schedule`` has source, at
-    and weight. ``turns`` holds a training position and a number of words for each time that the
+    ``docs`` has columns ``source`` and ``size`` besides any others, of which those named like a
+    result are replaced; ``schedule`` has source, at and weight. ``turns`` holds a training position and a number of words for each time that the
     mix takes the document: none, or up to ``most_repeats``. With ``cut`` the last document of a
     source is taken up to the word where its target is met; else documents are taken whole and the
     target is met to within half a document. A null size counts as 0, a null source is a source.
     """
-    rows = docs.withColumn("size", F.coalesce("size", F.lit(0)).cast("long"))
+    results = ("source", "size", "source_size", "target", "turns")
+    rows = docs.select(F.col(id_col).alias("id"), "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
+                       F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in results)).alias("row"))
     targets = source_targets(rows.select("source", "size"), schedule, share, most_repeats)
-    ordered = running_total(rows, ["source"], [id_col, "size"], "size", "_from")
+    ordered = running_total(rows, ["source"], ["id", "size"], "size", "_from")
     joined = ordered.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
 
     def turn(k: Column) -> Column:
@@ -95,11 +97,11 @@ def mix(docs: DataFrame, schedule: DataFrame, share: float = 1.5, most_repeats:
         return F.struct(_position(F.col("lines"), share_before).alias("position"), words.alias("words"))
 
     turns = F.filter(F.transform(F.sequence(F.lit(0), F.lit(most_repeats - 1)), turn), lambda t: t["words"] > 0)
-    return joined.withColumn("turns", turns).drop("_from", "_source", "weight", "lines")
+    return joined.select("row.*", *results[:-1], turns.alias("turns"))
 
 
 def in_training_order(mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """A row for each turn of ``mixed``, sorted by its ``position`` over all partitions."""
+    """A row for each ``turn`` of ``mixed``, sorted by its ``position`` over all partitions."""
     turns = mixed.withColumn("turn", F.explode("turns")).drop("turns") \
         .withColumn("position", F.col("turn.position"))
     return turns.repartitionByRange(F.col("position"), F.col(id_col)).sortWithinPartitions("position", id_col)

@@ -42,13 +42,16 @@ def _propagated(held: DataFrame, quota: list[int]) -> DataFrame:
 def balanced_shards(rows: DataFrame, shards: int, id_col: str = "id", group_col: str = "group") -> DataFrame:
     """``rows`` with ``shard`` (from 0) and ``slot`` (the place in the shard, from 0 without gaps).
 
+    Input columns of these two names are replaced.
+
     Rows with equal groups are linked; a null group is a group like any other. Ids order the rows of a
     group; rows that repeat an id are placed one by one. The input is small columns only: it is
     written once and read several times.
     """
     rows = written(rows.select(F.col(id_col).alias("id"), F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")),
                                                                      F.lit("")).alias("group"),
-                               F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"),
+                               F.struct(*(F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")))
+                               .alias("row"),
                                F.lit(1).cast("long").alias("one")), "shard-rows")
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]

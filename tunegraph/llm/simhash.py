@@ -79,16 +79,18 @@ def near_groups(prints: DataFrame, radius: int = 3, tile_rows: int = 8192) -> Da
     # 33 x 33 cells at most, each with its number of tiles
     cells = {(r.up, r.low): math.ceil(r["count"] / tile_rows)
              for r in placed.groupBy("up", "low").count().collect()}
-    pairs = [(*a, i, *b, j) for a in cells for b in cells
-             if a <= b and abs(a[0] - b[0]) + abs(a[1] - b[1]) <= radius
-             for i in range(cells[a]) for j in range(i if a == b else 0, cells[b])]
-    if not pairs:
+    near = [(*a, cells[a], *b, cells[b], a == b) for a in cells for b in cells
+            if a <= b and abs(a[0] - b[0]) + abs(a[1] - b[1]) <= radius]
+    if not near:
         return values.select("print", F.col("print").alias("group"))
-    sides = [((*p[:3],), k, 0) for k, p in enumerate(pairs)] + \
-        [((*p[3:],), k, 1) for k, p in enumerate(pairs)]
-    spark = prints.sparkSession
-    plan = spark.createDataFrame([(*t, k, s) for t, k, s in sides],
-                                 "up int, low int, tile int, pair int, side int")
+    # the number of tile pairs grows with the data, so they are listed on the executors
+    sides = [F.struct(F.col(up).alias("up"), F.col(low).alias("low"), F.col(tile).alias("tile"), F.lit(side).alias("side"))
+             for side, (up, low, tile) in enumerate((("up", "low", "i"), ("up2", "low2", "j")))]
+    plan = prints.sparkSession.createDataFrame(near, "up int, low int, n int, up2 int, low2 int, n2 int, same boolean") \
+        .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1))) \
+        .withColumn("j", F.explode(F.sequence(F.when(F.col("same"), F.col("i")).otherwise(0), F.col("n2") - 1))) \
+        .withColumn("pair", F.monotonically_increasing_id()) \
+        .select("pair", F.explode(F.array(*sides)).alias("s")).select("pair", "s.*")
     split = F.create_map(*[F.lit(x) for (u, v), n in cells.items() for x in (u * 64 + v, n)])
     tile = F.pmod(F.xxhash64("print"), split[F.col("up") * 64 + F.col("low")]).cast("int")
     dealt = placed.withColumn("tile", tile).join(plan, ["up", "low", "tile"])

@@ -8,7 +8,7 @@ verified on the original vectors. The search of a query stops once any vector ne
 found would, with ``confidence``, have had a smaller projected distance than the next candidates.
 
 The upper levels of the tree cut the table into cells of bounded size, one task each; a cell that
-stays larger, as with equal vectors, is dealt to several. A query is searched in its own cell first.
+stays larger, as with equal vectors, is dealt to several. So are the queries, where they are many. A query is searched in its own cell first.
 What it finds there tells which other cells the same test cannot rule out.
 """
 
@@ -114,12 +114,14 @@ def search(ids: np.ndarray, vectors: np.ndarray, near: np.ndarray, query_ids: np
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 0.98, id_col: str = "vec_id",
-            vector_col: str = "embedding", cell_rows: int = 1 << 15, sample_rows: int = 20_000) -> DataFrame:
+            vector_col: str = "embedding", cell_rows: int = 1 << 15, sample_rows: int = 20_000,
+            query_rows: int = 1 << 15) -> DataFrame:
     """query_id, rank, vec_id, score: the ``k`` rows found for each query, best first.
 
     Ties go to the smaller id, and a query does not find rows with its own id. Rows without an id
     or a usable vector take no part, nor do those whose length isn't the commonest one. The cells
-    are cut along medians of at most ``sample_rows`` rows; every row is indexed.
+    are cut along medians of at most ``sample_rows`` rows; every row is indexed. A task holds about
+    ``query_rows`` queries at a time.
     """
     spark = vectors.sparkSession
 
@@ -181,13 +183,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: flo
                          np.array(wanted["v"].tolist()), np.array(wanted["near"].tolist()), reach, k, ratio)
         return pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[r], "score": s})
 
-    blocks = points.withColumn("block", block("id", "cell")).groupBy("block")
+    wanted = taken(queries).filter(F.size("v") == width).dropDuplicates(["id"]).withColumn("near", projected(False))
+    shares = max(1, math.ceil(wanted.count() / query_rows))
+    blocks = points.withColumn("block", block("id", "cell")) \
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))).groupBy("block", "share")
 
     def look(wanted: DataFrame) -> DataFrame:
-        each = wanted.withColumn("block", F.explode(asked("near", "worst"))).select("block", "id", "v", "near")
-        return blocks.cogroup(each.groupBy("block")).applyInPandas(within, _FOUND)
+        each = wanted.withColumn("block", F.explode(asked("near", "worst"))) \
+            .select("block", F.pmod(F.xxhash64("id"), F.lit(shares)).cast("int").alias("share"), "id", "v", "near")
+        return blocks.cogroup(each.groupBy("block", "share")).applyInPandas(within, _FOUND)
 
-    wanted = taken(queries).filter(F.size("v") == width).dropDuplicates(["id"]).withColumn("near", projected(False))
     home = written(look(wanted.withColumn("worst", F.lit(None).cast("double"))), "vector-home")
     worst = home.groupBy("query_id").agg(F.min("score").alias("s"), F.count("score").alias("n")).filter(F.col("n") >= k)
     wanted = wanted.join(worst.withColumnRenamed("query_id", "id"), "id", "left") \
