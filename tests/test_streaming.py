@@ -130,6 +130,19 @@ def test_watermarked_counts_never_exceed_full_counts(spark):
     assert wm and all(v <= full[k] for k, v in wm.items())
 
 
+def test_late_lines_are_dropped_and_open_hours_counted(spark, scratch_dir):
+    # made-up arrivals: minutes after midnight of each landed file's lines
+    arrivals = [[5, 50, 70], [200, 10, 130], [150, 205], [15, 155, 210]]
+    folder = scratch_dir + "/song_file_lines.parquet"
+    for i, minutes in enumerate(arrivals):
+        rows = [(10 * i + n, "incoming/song_info/x.csv", n, "x", m * 60) for n, m in enumerate(minutes)]
+        spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string, at long") \
+            .withColumn("received_at", F.timestamp_seconds("at")).drop("at").coalesce(1).write.mode("append").parquet(folder)
+    got = streams.stream_hourly_deliveries_watermarked(spark, scratch_dir, files_per_batch=1)
+    # the second file moves the watermark to 140 minutes, which holds for the fourth: minute 15 is late there
+    assert sorted((r.window_start.hour, r.lines) for r in got.collect()) == [(0, 3), (1, 1), (2, 3), (3, 3)]
+
+
 def test_landing_table_in_one_file_or_in_several(spark, scratch_dir):
     lines = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "song_file_lines.parquet"))
     lines.repartition(3).write.parquet(scratch_dir + "/song_file_lines.parquet")

@@ -46,15 +46,16 @@ def stream_latest_track_versions(spark: SparkSession, data_dir: str) -> DataFram
     return sd.latest_versions(spark, root)
 
 
-def stream_hourly_deliveries_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly lines per kind, dropping lines more than an hour behind the watermark."""
+def stream_hourly_deliveries_watermarked(spark: SparkSession, data_dir: str,
+                                         files_per_batch: int | None = None) -> DataFrame:
+    """Hourly lines per kind, dropping lines more than an hour behind the watermark.
+
+    The watermark moves between micro-batches, so within one no line is late.
+    """
     root = scratch_path(spark, "stream-hourly-watermarked")
-    counts = sd.hourly_watermarked(sd.landing_stream(spark, f"{data_dir}/{LANDING_TABLE}"))
-    q = counts.writeStream.format("parquet").outputMode("append") \
-        .option("path", f"{root}/hourly").option("checkpointLocation", f"{root}/_checkpoint") \
-        .trigger(availableNow=True).start()
-    q.awaitTermination()
-    return spark.read.parquet(f"{root}/hourly")
+    lines = sd.landing_stream(spark, f"{data_dir}/{LANDING_TABLE}", files_per_batch)
+    sd.run_stream(sd.hourly_watermarked(lines), sd.open_hours_batch, root, output_mode="update")
+    return sd.open_hours(spark, root)
 
 
 # ---------------------------------------------------------------------------------------

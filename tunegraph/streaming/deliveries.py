@@ -39,13 +39,14 @@ def landing_stream(spark: SparkSession, folder: str,
 
 
 def run_stream(stream: DataFrame, process: BatchFn, root: str,
-               checkpoint: str | None = None, available_now: bool = True):
+               checkpoint: str | None = None, available_now: bool = True, output_mode: str = "append"):
     """Run ``process(batch_df, batch_id, root)`` for every micro-batch.
 
     With ``available_now`` the stream processes what is available and stops; otherwise the
     started query is returned to the caller.
     """
-    writer = stream.writeStream.foreachBatch(lambda df, bid: process(df, bid, root)) \
+    writer = stream.writeStream.outputMode(output_mode) \
+        .foreachBatch(lambda df, bid: process(df, bid, root)) \
         .option("checkpointLocation", checkpoint or f"{root.rstrip('/')}/_checkpoint")
     if available_now:
         q = writer.trigger(availableNow=True).start()
@@ -196,8 +197,8 @@ def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 def hourly_watermarked(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Hourly line counts per kind; lines more than ``delay`` behind the watermark are dropped.
 
-    A native windowed aggregation: the engine keeps one state row per open hour and kind and
-    emits an hour once the watermark passes its end.
+    A native windowed aggregation: the engine keeps one state row per open hour and kind, and
+    drops it once the watermark passes the hour's end.
     """
     return stream.withWatermark("received_at", delay) \
         .groupBy(F.window("received_at", "1 hour").alias("w"),
@@ -206,6 +207,17 @@ def hourly_watermarked(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
         .select(F.col("w.start").alias("window_start"), "kind", "lines")
 
 
+def open_hours_batch(changed: DataFrame, batch_id: int, root: str) -> None:
+    """Keep the new counts of the hours that a micro-batch changed."""
+    _write(changed, root, "open_hours", batch_id)
+
+
+def open_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The last count of every hour and kind, of hours that are still open too."""
+    return read_table(spark, root, "open_hours").groupBy("window_start", "kind") \
+        .agg(F.max_by("lines", "batch").alias("lines"))
+
+
 # ---------------------------------------------------------------------------------------
 # Latest version of every track
 
