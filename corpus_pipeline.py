@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunegraph.llm import mixing, quality, repeated_passages, simhash
 from tunegraph.llm.queries import ranking, source_schedule, tokenizer
-from tunegraph.session import scratch_path
+from tunegraph.session import lasting, scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,9 +23,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: that with the least id, the first row where ids repeat.
 
-    A document without an id comes after those that have one.
+    A document without an id comes after those that have one. Rows are told apart by their place in
+    the files, which stays the same however a scan is split.
     """
-    row = F.monotonically_increasing_id().alias("row")
+    docs = lasting(docs, "documents")
+    place = docs.metadataColumn("_metadata")
+    row = F.struct(place["file_path"].alias("file"), place["row_index"].alias("number")).alias("row")
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
     groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
     first = groups.filter("id.row = component_id.row").select("id.row")

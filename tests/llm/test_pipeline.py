@@ -62,3 +62,20 @@ def test_stages_take_an_empty_table(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet").filter(F.lit(False))
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, corpus).collect() == []
+
+
+def test_near_duplicates_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    # made-up texts, each in two copies
+    rows = [(i, prose(i // 2, 30 + i)) for i in range(40)]
+    rows = [(i, rows[i - i % 2][1]) for i, _ in rows]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(8, "doc_id").write.parquet(f"{tmp_path}/docs")
+    split = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(split)
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        spark.conf.set(split, "1")
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 40, 2))
+    finally:
+        spark.conf.set(split, before)
+        spark.conf.unset("spark.sql.files.minPartitionNum")

@@ -55,3 +55,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     jpath.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jpath)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def lasting(df: DataFrame, name: str) -> DataFrame:
+    """A table whose rows keep their ``_metadata`` file and row number in every scan.
+
+    That is ``df`` itself where it is a Parquet table as read, else ``written``.
+    """
+    plan = df._jdf.queryExecution().analyzed()
+    as_read = plan.getClass().getSimpleName() == "LogicalRelation" and plan.relation().toString().lower() == "parquet"
+    return df if as_read else written(df, name)
