@@ -14,6 +14,9 @@ from tunegraph.llm import mixing, quality, repeated_passages, simhash
 from tunegraph.llm.queries import ranking, source_schedule, tokenizer
 from tunegraph.session import lasting, scratch_path
 
+#: Column with the place of a document in training, from the mixing stage on.
+ORDER = "training_order"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality ranking does not reject."""
@@ -44,15 +47,19 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in training order, each as often as its source's weight asks for."""
+    """Documents in training order, each as often as its source's weight asks for.
+
+    ``training_order`` grows along the order, as tables of several files are not read in the order of their rows.
+    """
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.struct("*").alias("doc"))
     mixed = mixing.mix(sized, source_schedule(docs), cut=False)
-    return mixing.in_training_order(mixed).select("doc.*")
+    return mixing.in_training_order(mixed).select("doc.*").withColumn(ORDER, F.monotonically_increasing_id())
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their token ids, and whether these decode to the text again."""
+    """Documents with their token ids, and whether these decode to the text again; in training order if they have one."""
     coder = tokenizer(spark)
+    docs = docs.orderBy(ORDER) if ORDER in docs.columns else docs
     ids = docs.withColumn("token_ids", coder.encode(F.col("text")))
     return ids.withColumn("exact", coder.decode(F.col("token_ids")) == F.coalesce("text", F.lit("")).cast("binary"))
 
@@ -67,10 +74,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's documents, the last one's result as a table."""
+    """All stages over the folder's documents, the last one's result as a table sorted by ``training_order``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = scratch_path(spark, name)
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return docs.orderBy(ORDER)

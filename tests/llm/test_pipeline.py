@@ -79,3 +79,22 @@ def test_near_duplicates_do_not_depend_on_how_files_are_split(spark, tmp_path):
     finally:
         spark.conf.set(split, before)
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_training_order_outlasts_files(spark, tmp_path):
+    # made-up texts, longer ones later in each source
+    rows = [(i, "abc"[i % 3], prose(i, 5 + i)) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        mixed = corpus_pipeline.mix_sources(spark, docs, "")
+        want = [r.doc_id for r in mixed.collect()]
+        mixed.write.parquet(f"{tmp_path}/mixed")
+        corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").write.parquet(f"{tmp_path}/tokens")
+    finally:
+        spark.conf.unset(coalesce)
+    assert len(list((tmp_path / "mixed").glob("*.parquet"))) > 1
+    parts = sorted((tmp_path / "tokens").glob("*.parquet"))
+    assert [r.doc_id for p in parts for r in spark.read.parquet(str(p)).collect()] == want
+    assert [r.doc_id for r in spark.read.parquet(f"{tmp_path}/tokens").orderBy("training_order").collect()] == want
