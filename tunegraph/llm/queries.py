@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegraph.llm import mixing, quality, repeated_passages, sharding, simhash, url_trust, vector_duplicates, vector_search
+from tunegraph.llm import languages, mixing, quality, repeated_passages, sharding, simhash, url_trust, vector_duplicates, vector_search
 from tunegraph.llm.byte_pairs import Tokenizer
 from tunegraph.llm.url_trust import Rule
 from tunegraph.operators.ranking import global_rank
@@ -125,3 +125,11 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = table(spark, data_dir, "embeddings")
     return vector_search.nearest(vectors, vectors.filter("vec_id % 20 = 0"), 20)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    models = languages.fit_languages(docs.filter(~held_out()))
+    found = docs.select("doc_id", held_out().alias("held_out"), languages.language(models, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
