@@ -8,7 +8,9 @@ together:
    smallest hash. Neighbouring strings mostly share their anchor; such a run and its text are
    one context. Equal strings have equal anchors, so only contexts of one anchor need comparing.
 2. Equal contexts are counted, not kept: one that occurs twice is repeated as a whole.
-3. Different contexts of an anchor are searched together. Starting from the boundaries between
+3. Two different contexts can only share a string if they agree on the bytes of half its length before their
+   anchor or on those after it, as one of these is in every such string. Others are left out.
+   What remains of an anchor is searched together. Starting from the boundaries between
    their 32-byte prefixes, intervals of the transform are extended backwards by one byte at a
    time, breadth first. That yields the common prefixes of neighbouring suffixes by increasing
    length, and stops at ``least``: what has no boundary by then is repeated.
@@ -29,7 +31,8 @@ from pyspark.sql import functions as F
 from tunegraph.session import written
 
 _GRAM = 32
-_BATCH = 1 << 21
+#: Bytes that are handled at once; their arrays take some 60 times as much.
+_BATCH = 1 << 19
 _SPANS = "array<struct<start:long,stop:long>>"
 #: Ends a context; this byte is in no UTF-8 text.
 _END = b"\xff"
@@ -60,25 +63,25 @@ def anchors(raw: bytes, least: int) -> tuple[np.ndarray, np.ndarray]:
     return (best & np.uint64(0xFFFFFFFF)).astype(np.int64), gram
 
 
-def _batches(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
-    first, size = 0, 0
-    for i, t in enumerate(texts):
-        size += len(t)
-        if size >= _BATCH:
-            yield first, texts[first:i + 1]
-            first, size = i + 1, 0
-    yield first, texts[first:]
+def _batches(texts: pa.BinaryArray) -> Iterator[tuple[int, memoryview, np.ndarray]]:
+    """Number of the first text, bytes and ends of some neighbouring texts, without copying them."""
+    texts = texts.cast(pa.binary())
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    raw, first = memoryview(texts.buffers()[2] or b""), 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + _BATCH)))
+        last = min(last, len(texts))
+        yield first, raw[ends[first]:ends[last]], ends[first + 1:last + 1] - ends[first]
+        first = last
 
 
-def contexts(texts: list[bytes], least: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Arrays of text number, first start, number of starts, anchor hash and context hash."""
-    for first, some in _batches(texts):
-        raw = b"".join(some)
+def contexts(texts: pa.BinaryArray, least: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Arrays of text number, first start, number of starts, bytes before the anchor, and hashes of anchor and context."""
+    for first, raw, stop in _batches(texts):
         if len(raw) < least:
             continue
         at, gram = anchors(raw, least)
-        stop = np.cumsum([len(t) for t in some])
-        begin = stop - [len(t) for t in some]
+        begin = np.concatenate([[0], stop[:-1]])
         inside = np.zeros(len(at) + 1, np.int32)
         long = stop - begin >= least
         inside[begin[long]] += 1
@@ -93,22 +96,33 @@ def contexts(texts: list[bytes], least: int) -> Iterator[tuple[np.ndarray, ...]]
                            zip(start.tolist(), (ends + least - 1).tolist(), (anchor - start).tolist())],
                           np.uint64)
         text = np.searchsorted(stop, start, "right")
-        yield text + first, start - begin[text], ends - start, gram[anchor].view(np.int64), \
+        yield text + first, start - begin[text], ends - start, anchor - start, gram[anchor].view(np.int64), \
             digest.view(np.int64)
 
 
 def _sorted_suffixes(raw: bytes, depth: int) -> np.ndarray:
-    """Suffixes in the order of their first ``depth`` bytes, by doubling the length compared."""
-    key, size = _words(raw + _END * 8, ">")[:len(raw)], 8
+    """Suffixes in the order of their first ``depth`` bytes, by doubling the length compared.
+
+    Only suffixes that are still tied with another one are sorted again.
+    """
+    n, size = len(raw), 8
+    key = _words(raw + _END * 8, ">")[:n]
+    order = np.argsort(key)
+    ranked = key[order]
+    new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
+    rank = np.full(n + 2 * depth, -1)
+    slot, tied = np.arange(n), order
     while True:
-        order = np.argsort(key)
-        ranked = key[order]
-        rank = np.empty(len(raw), np.int64)
-        rank[order] = np.cumsum(np.concatenate([[0], ranked[1:] != ranked[:-1]]))
-        if size >= depth or rank[order[-1]] == len(raw) - 1:
+        rank[tied] = slot[new][np.cumsum(new) - 1]
+        more = ~new | ~np.concatenate([new[1:], [True]])
+        slot, tied = slot[more], tied[more]
+        if size >= depth or not len(tied):
             return order
-        key = rank * (len(raw) + 1)
-        key[:-size] += rank[size:] + 1
+        key = rank[tied] * len(rank) + rank[tied + size]
+        by = np.argsort(key, kind="stable")
+        tied, key = tied[by], key[by]
+        order[slot] = tied
+        new = np.concatenate([[True], key[1:] != key[:-1]])
         size *= 2
 
 
@@ -136,13 +150,19 @@ def repeated(raw: bytes, least: int) -> np.ndarray:
         if not len(low):
             break
         size = high - low
-        owner = np.repeat(np.arange(len(low)), size)
-        row = np.arange(len(owner)) + np.repeat(low - np.cumsum(size) + size, size)
-        group = owner * 256 + before[row]
-        order = np.argsort(group, kind="stable")
-        group, to = group[order], back[row[order]]
-        cut = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-        low, high = np.minimum.reduceat(to, cut), np.maximum.reduceat(to, cut) + 1
+        first = np.cumsum(size) - size
+        row = np.arange(size.sum()) + np.repeat(low - first, size)
+        byte, to = before[row], back[row]
+        # most intervals go on with one byte only; the others are cut by it
+        mixed = np.logical_or.reduceat(byte != np.repeat(byte[first], size), first)
+        if mixed.any():
+            own = np.repeat(mixed, size)
+            group = np.repeat(np.arange(len(low)), size) * 256
+            group[own] += byte[own]
+            order = np.argsort(group[own], kind="stable")
+            group[own], to[own] = group[own][order], to[own][order]
+            first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+        low, high = np.minimum.reduceat(to, first), np.maximum.reduceat(to, first) + 1
         fresh = ~edge[high]
         low, high = low[fresh], high[fresh]
         edge[high] = True
@@ -169,20 +189,32 @@ def _search(rows: list[tuple], least: int) -> Iterator[tuple]:
         at += len(text) + 1
 
 
+def _alike(texts: DataFrame, least: int) -> DataFrame:
+    """Contexts that agree with another one, at least one of both being single, before or after their anchor."""
+    side = -(-(least - _GRAM) // 2) + _GRAM
+    first = F.col("before") + _GRAM - side
+    before = F.when(first >= 0, F.xxhash64(F.substring("text", first + 1, F.lit(side)), F.lit(0)))
+    after = F.when(F.col("before") + side <= F.octet_length("text"), F.xxhash64(F.substring("text", F.col("before") + 1, F.lit(side)), F.lit(1)))
+    sides = texts.select("key", "start", "single", F.explode(F.array(before, after)).alias("side")).dropna()
+    shared = sides.groupBy("side").agg(F.count("*").alias("n"), F.max("single").alias("single")).filter("n > 1 and single")
+    return written(texts.join(sides.join(shared, "side", "left_semi").select("key", "start"), ["key", "start"], "left_semi"),
+                   "alike-contexts")
+
+
 def _found(docs: DataFrame, least: int, crowd: int) -> DataFrame:
     """``key``, ``start``, ``stop`` of repeated strings, overlapping ones partly joined."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0)
-            for text, *rest in contexts(batch.column(1).to_pylist(), least):
+            for text, *rest in contexts(batch.column(1), least):
                 yield pa.RecordBatch.from_arrays(
                     [keys.take(pa.array(text)), *(pa.array(x, pa.int64()) for x in rest)],
-                    ["key", "start", "starts", "anchor", "context"])
+                    ["key", "start", "starts", "before", "anchor", "context"])
 
-    runs = written(docs.mapInArrow(scan, "key binary, start long, starts long, anchor long, context long")
-                   .withColumns({"start": F.col("start").cast("int"), "starts": F.col("starts").cast("int")}),
+    runs = written(docs.mapInArrow(scan, "key binary, start long, starts long, before long, anchor long, context long")
+                   .withColumns({c: F.col(c).cast("int") for c in ("start", "starts", "before")}),
                    "contexts")
-    one = F.struct("key", "start", "starts")
+    one = F.struct("key", "start", "starts", "before")
     kinds = written(runs.groupBy("anchor", "context").agg(F.count("key").alias("n"), F.min(one).alias("one")),
                     "distinct-contexts")
     whole = runs.join(kinds.filter("n > 1").select("anchor", "context"), ["anchor", "context"]) \
@@ -192,11 +224,11 @@ def _found(docs: DataFrame, least: int, crowd: int) -> DataFrame:
         .filter("kinds > 1 and fewest = 1")
     wanted = kinds.join(mixed, "anchor") \
         .select("one.*", "anchor", (F.col("n") == 1).alias("single"), (F.col("kinds") > crowd).alias("crowded"))
-    lists = wanted.groupBy("key").agg(F.collect_list(F.struct("start", "starts", "anchor", "single", "crowded"))
+    lists = wanted.groupBy("key").agg(F.collect_list(F.struct("start", "starts", "before", "anchor", "single", "crowded"))
                                       .alias("wanted"))
     piece = F.substring("text", F.col("w.start") + 1, F.col("w.starts") + (least - 1))
-    texts = written(docs.dropDuplicates(["key"]).join(lists, "key").select("key", "text", F.explode("wanted").alias("w"))
-                    .select("key", "w.*", piece.alias("text")), "context-texts")
+    texts = _alike(written(docs.dropDuplicates(["key"]).join(lists, "key").select("key", "text", F.explode("wanted").alias("w"))
+                           .select("key", "w.*", piece.alias("text")), "context-texts"), least)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, last = [], 0, None
