@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from comparing import assert_matches_sql, sf_dir, spark_rows
 from tunegraph.operators import hierarchy as h
 from tunegraph.plans import song_agglomerative as sa
+from tunegraph.sources.tables import songs
 
 
 def _one_at_a_time(values, k):
@@ -44,7 +45,7 @@ def test_merge_sorted_matches_model_on_random_inputs():
         n = rng.randint(1, 40)
         vals = sorted({rng.choice([rng.randint(0, 30), rng.random() * 30]) for _ in range(n)})
         k = rng.randint(1, 5)
-        clusters, log = h.merge_sorted(vals, vals, vals, [1] * len(vals))
+        log = h.merge_sorted(vals, vals, vals, [1] * len(vals))
         assert all(a[1] <= b[1] * (1 + 1e-12) for a, b in zip(log, log[1:]))
         cuts = sorted(m[0] for m in log[len(log) - (k - 1):]) if k > 1 else []
         cuts = cuts if len(log) >= k - 1 else sorted(m[0] for m in log)
@@ -99,6 +100,27 @@ def test_merge_log_laws(spark):
     assert cross.points.sum() == len(labels)
 
 
+@pytest.mark.parametrize("field", ["tempo", "loudness", "duration"])
+def test_ranges_merge_song_values_as_one_task_does(spark, field):
+    points = sa.feature_points(songs(spark, sf_dir("sf0.01")), field)
+    n = points.select(field).distinct().count()
+    _, cuts, log = h.agglomerative(points, field)
+    for limit, rows in ((n // 4, n // 5), (n // 30, n // 12)):
+        _, got, ranged = h.agglomerative(points, field, local_limit=limit, range_rows=rows)
+        assert got == cuts
+        assert sorted(map(tuple, ranged.drop("step").collect())) == sorted(map(tuple, log.drop("step").collect()))
+
+
+def test_a_range_leaves_what_hangs_on_other_ranges():
+    # the middle gap is tied with the one before it, but smaller: far smaller gaps decide which goes first
+    values = [0.0, 1.0, 2.0 - 5e-13, 9.0]
+    clusters, log, doubt = h.merge_range(values, values, values, [1] * 4, float("-inf"), float("inf"), float("inf"))
+    assert (len(clusters), log, doubt) == (4, [], values[2] - 1.0)
+    # the first value may merge to the left, and the second with it; the others are far enough away
+    clusters, log, doubt = h.merge_range(v := [0.0, 3.0, 10.0, 11.0], v, v, [1] * 4, -2.0, float("inf"), float("inf"))
+    assert ([c[0] for c in clusters], [m[0] for m in log], doubt) == ([0.0, 3.0, 10.0], [11.0], None)
+
+
 def test_evenly_spaced_values_finish(spark):
     values = list(range(300))
     assert _labels(spark, values, 3, local_limit=40, range_rows=60) == _one_at_a_time(values, 3)

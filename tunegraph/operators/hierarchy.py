@@ -13,23 +13,28 @@ Facts the distributed plan rests on:
   in merge order, never fall, and equal gaps merge left to right. Ordering the merge log by
   ``(gap, boundary)`` therefore reproduces the merge order, and the ``k`` clusters are
   split at the boundaries of the last ``k - 1`` merges.
-* Inside a range of clusters, merges can run ahead of the rest of the data as long as the
-  merged gap is smaller than the gap across the range's left edge and no larger than the gap
-  across its right edge: those edge gaps only grow, so nothing outside can merge first.
-
-:func:`merge_log` uses the second fact in phases: the distinct values are cut into ranges
-at approximate quantiles, one task per range merges as far as is safe (a heap-driven loop
-in the task), the surviving clusters and the merges are checkpointed, and the next phase
-cuts the survivors at shifted quantiles. Once the survivors fit ``local_limit`` they finish
-in one task. Nothing but ``k`` cut values and per-range edge summaries reaches the driver.
+* Gaps only grow, so merges inside a range of clusters can run ahead of the rest of the data. A
+  cluster whose gap to the range's edge is reached may have merged across it: it is held from then
+  on, and so is each neighbour once the gap to a held one is reached. All others go on.
+* Gaps are compared with a tolerance, relative to the smallest of all data. Which of two
+  neighbouring gaps that are tied but not equal goes first can hang on clusters far away. A range
+  can't tell, so it reports the gap, and no range merges at that level or above.
+
+:func:`merge_log` uses this in phases: the distinct values are cut into ranges at approximate
+quantiles, one task per range merges as far as is certain, the survivors and the merges are
+checkpointed, and the next phase cuts the survivors at shifted quantiles. What is left finishes in
+one task, which sees all data as it stood at one level, so the result is the same however the
+ranges were cut. Neighbouring gaps are tied early where values have few decimals, and then there are
+few distinct values; others are down to a few clusters by then. Nothing but ``k`` cut values and
+per-range edges reaches the driver.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from functools import reduce
 
-import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -47,17 +52,15 @@ CLUSTER_SCHEMA = "lo double, hi double, position double, points long"
 LOG_SCHEMA = "boundary double, gap double, lo double, hi double, position double, points long"
 _PHASE_SCHEMA = ("kind string, lo double, hi double, position double, points long, "
                  "boundary double, gap double, step long")
+_MERGE = ["boundary", "gap", "lo", "hi", "position", "points", "step"]
+#: Levels tried for ranges to merge below, before all is left to one task.
+_TRIES = 5
 # Gaps this close, relative to the smallest, are tied: the leftmost pair merges first.
 TIE = 1e-12
 
 
-def merge_sorted(lo, hi, pos, pts, left_limit: float = math.inf, right_limit: float = math.inf,
-                 target: int = 1):
-    """Merge a sorted run of clusters in place of the global process, as far as is safe.
-
-    A merge of gap ``g`` runs only while ``g`` is below ``left_limit`` by more than a tie and
-    ``g <= right_limit`` (the gaps across the run's edges) and more than ``target`` clusters
-    remain. Returns the surviving clusters and the merges, in order, as lists of tuples.
+def merge_sorted(lo, hi, pos, pts):
+    """Merge a sorted run of clusters down to one; the merges, in order, as tuples.
 
     A merge only widens the gaps beside it, so the smallest gap never falls, and a pair once tied
     with it stays so. Tied pairs wait in ``tied``, leftmost first.
@@ -78,12 +81,10 @@ def merge_sorted(lo, hi, pos, pts, left_limit: float = math.inf, right_limit: fl
         i, j, vi, vj = entry[-4:]
         return alive[i] and alive[j] and ver[i] == vi and ver[j] == vj and nxt[i] == j
 
-    while remaining > target:
+    while remaining > 1:
         for queue in (heap, tied, least):
             while queue and not current(queue[0]):
                 heapq.heappop(queue)
-        if not heap and not tied:
-            break
         bound = min(q[0][0] for q in (heap, least) if q) * (1 + TIE)
         while heap and heap[0][0] <= bound:
             g, at, *pair = heapq.heappop(heap)
@@ -91,10 +92,7 @@ def merge_sorted(lo, hi, pos, pts, left_limit: float = math.inf, right_limit: fl
             heapq.heappush(least, (g, at, *pair))
         while not current(tied[0]):
             heapq.heappop(tied)
-        _, g, i, j, _, _ = tied[0]
-        if not (g * (1 + TIE) < left_limit and g <= right_limit):
-            break
-        heapq.heappop(tied)
+        _, g, i, j, _, _ = heapq.heappop(tied)
         boundary = lo[j]
         hi[i] = hi[j]
         pos[i] = (pos[i] + pos[j]) / 2.0
@@ -111,24 +109,61 @@ def merge_sorted(lo, hi, pos, pts, left_limit: float = math.inf, right_limit: fl
             heapq.heappush(heap, (pos[i] - pos[p], lo[p], p, i, ver[p], ver[i]))
         if q != -1:
             heapq.heappush(heap, (pos[q] - pos[i], lo[i], i, q, ver[i], ver[q]))
-    clusters = [(lo[i], hi[i], pos[i], pts[i]) for i in range(n) if alive[i]]
-    return clusters, log
+    return log
+
+
+def merge_range(lo, hi, pos, pts, left: float, right: float, level: float):
+    """Merge a sorted range of clusters as far as is certain whatever lies beyond its neighbours.
+
+    ``left`` and ``right`` are the neighbours' positions, infinite where there is none. Only gaps
+    below ``level`` merge. Returns the surviving clusters and the merges as tuples, and the gap from
+    which on the order hangs on other ranges, if it was met.
+    """
+    pos, lo, hi = [left, *pos, right], [left, *lo, right], [left, *hi, right]
+    pts, n = [0, *map(int, pts), 0], len(pos)
+    held = [True] + [False] * (n - 2) + [True]
+    after, before, ver, log = list(range(1, n + 1)), list(range(-1, n - 1)), [0] * n, []
+    heap = [(pos[i + 1] - pos[i], i, i + 1, 0, 0) for i in range(n - 1)]
+    heapq.heapify(heap)
+    doubt = None
+    while heap and heap[0][0] < level:
+        g, i, j, vi, vj = heapq.heappop(heap)
+        if ver[i] != vi or ver[j] != vj:
+            continue
+        if held[i] or held[j]:
+            held[i] = held[j] = True
+            continue
+        p, q = before[i], after[j]
+        if pos[i] - pos[p] <= g * (1 + 4 * TIE):
+            doubt = g
+            break
+        log.append((lo[j], g, lo[i], hi[j], (pos[i] + pos[j]) / 2.0, pts[i] + pts[j]))
+        _, _, _, hi[i], pos[i], pts[i] = log[-1]
+        ver[i], ver[j] = ver[i] + 1, -1
+        after[i], before[q] = q, i
+        heapq.heappush(heap, (pos[i] - pos[p], p, i, ver[p], ver[i]))
+        heapq.heappush(heap, (pos[q] - pos[i], i, q, ver[i], ver[q]))
+    clusters = [(lo[i], hi[i], pos[i], pts[i]) for i in range(1, n - 1) if ver[i] >= 0]
+    return clusters, log, doubt
 
 
 def _merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """applyInPandas body: one range of clusters with its edge gaps, merged as far as safe."""
+    """applyInPandas body: one range of clusters, merged as far as is certain."""
     pdf = pdf.sort_values("lo")
-    left = pdf["left_gap"].iloc[0]
-    right = pdf["right_gap"].iloc[0]
-    left = math.inf if pd.isna(left) else float(left)
-    right = math.inf if pd.isna(right) else float(right)
-    clusters, log = merge_sorted(pdf["lo"].to_numpy(), pdf["hi"].to_numpy(),
-                                 pdf["position"].to_numpy(), pdf["points"].to_numpy(),
-                                 left, right)
-    rows = [("cluster", lo, hi, p, n, None, None, None) for lo, hi, p, n in clusters]
-    rows += [("merge", lo, hi, p, n, b, g, i) for i, (b, g, lo, hi, p, n) in enumerate(log)]
-    return pd.DataFrame(rows, columns=["kind", "lo", "hi", "position", "points", "boundary",
-                                       "gap", "step"])
+    clusters, log, doubt = merge_range(*(pdf[c].tolist() for c in ("lo", "hi", "position", "points")),
+                                       *pdf[["left", "right", "level"]].iloc[0])
+    rows = [("cluster", *c, None, None, None) for c in clusters]
+    rows += [("merge", *m[2:], *m[:2], -1) for m in log]
+    rows += [("doubt", None, None, None, None, None, doubt, None)] * (doubt is not None)
+    return pd.DataFrame(rows, columns=["kind", "lo", "hi", "position", "points", "boundary", "gap", "step"])
+
+
+def _merge_rest(pdf: pd.DataFrame) -> pd.DataFrame:
+    """applyInPandas body: all clusters that are left, with ``step`` for merges from ``level`` on."""
+    pdf = pdf.sort_values("lo")
+    level = pdf["level"].iloc[0]
+    log = merge_sorted(*(pdf[c].to_numpy() for c in ("lo", "hi", "position", "points")))
+    return pd.DataFrame([(*m, i if m[1] >= level else -1) for i, m in enumerate(log)], columns=_MERGE)
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -145,7 +180,7 @@ def value_clusters(values: DataFrame, col: str) -> DataFrame:
         F.col("points").cast("long"))
 
 
-def _phase(clusters: DataFrame, n: int, range_rows: int, shift: float) -> DataFrame:
+def _phase(clusters: DataFrame, n: int, range_rows: int, shift: float, level: float) -> DataFrame:
     buckets = max(2, math.ceil(n / range_rows))
     probs = [min(1.0, (i + shift) / buckets) for i in range(1, buckets)]
     splits = sorted(set(clusters.approxQuantile("lo", probs, 0.25 / buckets)))
@@ -159,15 +194,11 @@ def _phase(clusters: DataFrame, n: int, range_rows: int, shift: float) -> DataFr
     edges = bucketed.groupBy("bucket").agg(F.min_by("position", "lo").alias("first"),
                                            F.max_by("position", "lo").alias("last")).collect()
     edges = sorted((r["bucket"], r["first"], r["last"]) for r in edges)
-    gaps = []
-    for idx, (b, first, last) in enumerate(edges):
-        left = first - edges[idx - 1][2] if idx > 0 else None
-        right = edges[idx + 1][1] - last if idx + 1 < len(edges) else None
-        gaps.append((b, left, right))
+    sides = [(b, edges[i - 1][2] if i else -math.inf, edges[i + 1][1] if i + 1 < len(edges) else math.inf, level)
+             for i, (b, _, _) in enumerate(edges)]
     spark = clusters.sparkSession
-    gdf = F.broadcast(spark.createDataFrame(gaps, "bucket int, left_gap double, right_gap double"))
-    grouped = bucketed.join(gdf, "bucket")
-    return grouped.groupBy("bucket").applyInPandas(_merge_group, _PHASE_SCHEMA)
+    sides = F.broadcast(spark.createDataFrame(sides, "bucket int, left double, right double, level double"))
+    return bucketed.join(sides, "bucket").groupBy("bucket").applyInPandas(_merge_group, _PHASE_SCHEMA)
 
 
 def merge_log(values: DataFrame, col: str, local_limit: int = LOCAL_LIMIT,
@@ -176,39 +207,55 @@ def merge_log(values: DataFrame, col: str, local_limit: int = LOCAL_LIMIT,
     return _merges(values, col, local_limit, range_rows).drop("step")
 
 
-def _merges(values: DataFrame, col: str, local_limit: int, range_rows: int) -> DataFrame:
-    """The merge log with ``step``, which orders the merges of the last phase."""
-    clusters = _cut(value_clusters(values, col))
-    n = clusters.count()
-    logs = []
-    phase, idle = 0, 0
-    # evenly spaced values only merge from the left end on: after two idle phases one task goes on
+def _ahead(clusters: DataFrame, n: int, local_limit: int, range_rows: int, level: float):
+    """Clusters left and merges made by ranges below ``level``, and the least gap in doubt, if any."""
+    logs, phase, idle = [], 0, 0
     while n > local_limit and idle < 2:
-        out = _cut(_phase(clusters, n, range_rows, 0.5 * (phase % 2)))
+        out = _cut(_phase(clusters, n, range_rows, 0.5 * (phase % 2), level))
         clusters = out.filter(F.col("kind") == "cluster").select("lo", "hi", "position", "points")
-        logs.append(out.filter(F.col("kind") == "merge")
-                    .select("boundary", "gap", "lo", "hi", "position", "points",
-                            F.lit(-1).cast("long").alias("step")))
+        logs.append(out.filter(F.col("kind") == "merge").select(_MERGE))
+        doubt = out.filter(F.col("kind") == "doubt").agg(F.min("gap")).first()[0]
+        if doubt is not None:
+            return clusters, logs, doubt
         before, n = n, clusters.count()
-        idle = idle + 1 if n == before else 0
+        idle = idle + 1 if n > 0.99 * before else 0
         phase += 1
-    last = clusters.withColumn("bucket", F.lit(0)) \
-        .withColumn("left_gap", F.lit(None).cast("double")) \
-        .withColumn("right_gap", F.lit(None).cast("double")) \
-        .groupBy("bucket").applyInPandas(_merge_group, _PHASE_SCHEMA)
-    logs.append(last.filter(F.col("kind") == "merge")
-                .select("boundary", "gap", "lo", "hi", "position", "points", "step"))
-    out = logs[0]
-    for part in logs[1:]:
-        out = out.unionByName(part)
-    return out
+    return clusters, logs, None
+
+
+def _clear_level(logs: list[DataFrame], level: float) -> float:
+    """The highest of some levels up to ``level`` that is tied with no merge; 0 if there is none."""
+    levels = [level] + [level * (1 - 10.0 ** -e) for e in range(10, 0, -1)] + [level / 2 ** e for e in range(1, 8)]
+    merges = reduce(DataFrame.unionByName, logs)
+    near = merges.agg(*(F.count_if(F.abs(F.col("gap") - x) <= 4 * TIE * x).alias(f"n{i}") for i, x in enumerate(levels))).first()
+    return next((x for x, n in zip(levels, near) if not n), 0.0)
+
+
+def _merges(values: DataFrame, col: str, local_limit: int, range_rows: int) -> DataFrame:
+    """The merge log with ``step``, which orders the last merges; it is -1 for those before."""
+    start = _cut(value_clusters(values, col))
+    n, least, most = start.agg(F.count("*"), F.min("lo"), F.max("lo")).first()
+    clusters, logs, level = start, [], 0.0
+    if n > local_limit:
+        # at most a quarter of the limit can be left with gaps of this level
+        level = (most - least) / (local_limit / 4)
+        for _ in range(_TRIES):
+            clusters, logs, doubt = _ahead(start, n, local_limit, range_rows, level)
+            clear = _clear_level(logs, level if doubt is None else doubt * (1 - 1e-9))
+            if clear == level:
+                break
+            level = clear
+        else:
+            clusters, logs, level = start, [], 0.0
+    rest = clusters.withColumns({"level": F.lit(level), "bucket": F.lit(0)}).groupBy("bucket").applyInPandas(_merge_rest, LOG_SCHEMA + ", step long")
+    return reduce(DataFrame.unionByName, [*logs, rest.select(_MERGE)])
 
 
 def final_cuts(log: DataFrame, k: int) -> list[float]:
     """Boundaries of the last ``k - 1`` merges: the cuts between the ``k`` clusters."""
     if k <= 1:
         return []
-    rows = log.orderBy(F.col("step").desc(), F.col("gap").desc()).limit(k - 1) \
+    rows = log.orderBy(F.col("step").desc(), F.col("gap").desc(), F.col("boundary").desc()).limit(k - 1) \
         .select("boundary").collect()
     return sorted(r["boundary"] for r in rows)
 
