@@ -52,6 +52,59 @@ def test_search_finds_the_nearest(spark):
     assert vector_search.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_search_within_each_vector_length(spark):
+    points = made()[:300]
+    rows = [(i, p.tolist()[:len(p) - i % 3 // 2 * 4], 0, "") for i, p in enumerate(points)]
+    rows += [(300 + i, *rows[i][1:]) for i in range(40)]  # ties between equal vectors
+    table = spark.createDataFrame(rows + rows[:1], VECTORS)
+    got = {}
+    for r in vector_search.nearest(table, table.filter("vec_id % 20 = 0"), 5, confidence=0.9999, cell_rows=50, query_rows=3).collect():
+        got.setdefault(r.query_id, []).append((r["rank"], r.vec_id))
+    vectors = dict((i, np.array(v)) for i, v, *_ in rows)
+    assert sorted(got) == list(range(0, 340, 20))
+    for q, found in got.items():
+        near = [(-float(v @ vectors[q]), i) for i, v in vectors.items() if i != q and len(v) == len(vectors[q])]
+        # row 0 is there twice, and is found as often
+        want = sorted(near + [n for n in near if n[1] == 0])[:5]
+        assert [i for _, i in sorted(found)] == [i for _, i in want]
+
+
+def plain_trust(edges, seeds, damping=0.7):
+    """PageRank of every host by many steps over all edges."""
+    hosts = sorted({h for e in edges for h in e[:2]} | set(seeds))
+    out = {h: sum(n for a, _, n in edges if a == h) for h in hosts}
+    score = dict.fromkeys(hosts, 0.0)
+    for _ in range(400):
+        moved = dict.fromkeys(hosts, 0.0)
+        for a, b, n in edges:
+            moved[b] += damping * score[a] * n / out[a]
+        score = {h: moved[h] + (1 - damping) * seeds.get(h, 0) for h in hosts}
+    return score
+
+
+def test_trust_equals_plain_pagerank_however_far(spark):
+    # a chain of 30 hosts that ends in a bad one, and a small circle with a good one
+    edges = [(f"h{i}", f"h{i + 1}", 1 + i % 3) for i in range(30)] + [("a", "b", 1), ("b", "a", 2), ("b", "c", 5), ("c", "a", 1), ("h7", "a", 1)]
+    seeds = {"a": (1.0, 0.0), "h30": (0.0, 0.5), "c": (0.25, 0.75), "alone": (1.0, 0.0)}
+    got = {r.host: r for r in url_trust.host_trust(
+        spark.createDataFrame(edges, "from string, to string, n long"),
+        spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double"), error=1e-6).collect()}
+    good = plain_trust(edges, {h: s[0] for h, s in seeds.items()})
+    bad = plain_trust([(b, a, n) for a, b, n in edges], {h: s[1] for h, s in seeds.items()})
+    for host in good:
+        assert np.isclose(got[host].trust, good[host], rtol=1e-4) and np.isclose(got[host].distrust, bad[host], rtol=1e-4)
+    assert got["h0"].distrust > got["h0"].trust == 0
+
+
+def test_pages_without_rows_and_repeated_ones(spark):
+    rules = [Rule("allow", "org", "/")]
+    one = spark.createDataFrame([(1, "http://a.org/", "x" * 100_000 + "<a href=//b.net>")] * 3 + [(2, "http://b.net/", None)],
+                                "page_id long, url string, html string")
+    got = url_trust.judged(one, rules).collect()
+    assert sorted((r.page_id, r.verdict) for r in got) == [(1, "allow")] * 3 + [(2, "allow")]
+    assert url_trust.judged(one.limit(0), rules).collect() == []
+
+
 def test_rules_and_trust(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "bad.org", "/x/"), Rule("block", "net", "/")]
     page = '<a href="{}">x</a>'

@@ -10,7 +10,6 @@ Hosts are also linked with the host above them (``blog.a.org`` and ``a.org``) wh
 
 from __future__ import annotations
 
-import math
 import string
 from typing import NamedTuple
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from tunegraph.session import written
 
 _LINK = r"""(?i)\bhref\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
-#: PageRank steps between tables written to cut the plan.
+#: PageRank steps between tables written to cut the plan, after which the last step's gain is looked at.
 _STEPS = 5
 
 
@@ -71,7 +70,8 @@ def host_edges(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 def host_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.7, error: float = 0.01) -> DataFrame:
     """host, trust, distrust; ``seeds`` has host, trust and distrust.
 
-    Steps are repeated until what they could still add is below ``error`` of a seed.
+    Steps are repeated until one adds less than the share ``error`` to every host's score. A host that
+    was only just reached gets all of its score at once, so any number of links is followed.
     """
     ways = F.array(F.struct(F.lit("trust").alias("kind"), F.col("from").alias("at"), F.col("to"), F.col("n")),
                    F.struct(F.lit("distrust").alias("kind"), F.col("to").alias("at"), F.col("from").alias("to"), F.col("n")))
@@ -80,14 +80,17 @@ def host_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.7, error:
     ways = written(ways.join(out, ["kind", "at"]).select("kind", "at", "to", (F.col("n") / F.col("all")).alias("part")), "host-parts")
     start = written(seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust"))
                                  .alias("kind", "score")).filter("score > 0"), "host-seeds")
-    score = start
-    for i in range(math.ceil(math.log(error) / math.log(damping))):
-        moved = score.withColumnRenamed("host", "at").join(ways, ["kind", "at"]) \
-            .select(F.col("to").alias("host"), "kind", (damping * F.col("score") * F.col("part")).alias("score"))
-        score = moved.unionByName(start.withColumn("score", (1 - damping) * F.col("score"))) \
-            .groupBy("host", "kind").agg(F.sum("score").alias("score"))
-        if i % _STEPS == _STEPS - 1:
-            score = written(score, "host-scores")
+    # gain is what the last step added, and all that the next one passes on
+    first = (1 - damping) * F.col("score")
+    score, most = start.select("host", "kind", first.alias("score"), first.alias("gain")), 1.0
+    while most > error:
+        for _ in range(_STEPS):
+            moved = score.select(F.col("host").alias("at"), "kind", "gain").filter("gain > 0").join(ways, ["kind", "at"]) \
+                .select(F.col("to").alias("host"), "kind", F.lit(0.0).alias("score"), (damping * F.col("gain") * F.col("part")).alias("gain"))
+            score = moved.unionByName(score.withColumn("gain", F.lit(0.0))).groupBy("host", "kind") \
+                .agg((F.sum("score") + F.sum("gain")).alias("score"), F.sum("gain").alias("gain"))
+        score = written(score, "host-scores")
+        most = score.agg(F.max(F.try_divide("gain", "score"))).first()[0] or 0.0
     return score.groupBy("host").agg(*(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k)
                                        for k in ("trust", "distrust")))
 

@@ -15,11 +15,12 @@ What it finds there tells which other cells the same test cannot rule out.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunegraph.llm.vector_duplicates import usable
@@ -113,28 +114,37 @@ def search(ids: np.ndarray, vectors: np.ndarray, near: np.ndarray, query_ids: np
     return found
 
 
+def _square(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda s, x: s + x * x)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 0.98, id_col: str = "vec_id",
             vector_col: str = "embedding", cell_rows: int = 1 << 15, sample_rows: int = 20_000,
             query_rows: int = 1 << 15) -> DataFrame:
     """query_id, rank, vec_id, score: the ``k`` rows found for each query, best first.
 
     Ties go to the smaller id, and a query does not find rows with its own id. Rows without an id
-    or a usable vector take no part, nor do those whose length isn't the commonest one. The cells
-    are cut along medians of at most ``sample_rows`` rows; every row is indexed. A task holds about
-    ``query_rows`` queries at a time.
+    or a usable vector take no part. Vectors are compared with those of as many components, and
+    each such number has an index of its own. The cells are cut along medians of at most
+    ``sample_rows`` rows; every row is indexed. A task holds about ``query_rows`` queries at a time.
     """
-    spark = vectors.sparkSession
 
     def taken(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")) \
             .filter(F.col("id").isNotNull() & usable(F.col("v")))
 
-    square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
+    square = _square(F.col("v"))
     widths = taken(vectors).groupBy(F.size("v").alias("width")).agg(F.count("id").alias("n"), F.max(square).alias("reach"))
-    common = widths.orderBy(F.desc("n"), "width").first()
-    if common is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width, count, reach = common["width"], common["n"], common["reach"] * (1 + 1e-12)
+    found = [_nearest(taken(vectors).filter(F.size("v") == w.width), taken(queries).filter(F.size("v") == w.width).dropDuplicates(["id"]),
+                      w.width, w.n, w.reach * (1 + 1e-12), k, confidence, cell_rows, sample_rows, query_rows)
+             for w in widths.orderBy("width").collect()]
+    empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, found) if found else empty
+
+
+def _nearest(points: DataFrame, wanted: DataFrame, width: int, count: int, reach: float, k: int, confidence: float,
+             cell_rows: int, sample_rows: int, query_rows: int) -> DataFrame:
+    """``nearest`` for ``count`` vectors of ``width`` components and a squared length of ``reach`` at most."""
     turn = np.random.default_rng(11).standard_normal((width + 1, DIMENSIONS))
 
     def projected(lengthen: bool):
@@ -145,7 +155,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: flo
             return pa.array(list(v @ turn[:-1] + more[:, None] * turn[-1]), pa.list_(pa.float64()))
         return project("v")
 
-    points = taken(vectors).filter(F.size("v") == width).withColumn("near", projected(True))
+    points = points.withColumn("near", projected(True))
     sample = points.orderBy(F.xxhash64("id")).limit(sample_rows).select("near").toPandas()
     tree = cut(np.array(sample["near"].tolist()), 1 << max(0, math.ceil(math.log2(count / cell_rows))))
 
@@ -183,20 +193,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: flo
                          np.array(wanted["v"].tolist()), np.array(wanted["near"].tolist()), reach, k, ratio)
         return pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[r], "score": s})
 
-    wanted = taken(queries).filter(F.size("v") == width).dropDuplicates(["id"]).withColumn("near", projected(False))
-    shares = max(1, math.ceil(wanted.count() / query_rows))
-    blocks = points.withColumn("block", block("id", "cell")) \
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))).groupBy("block", "share")
+    wanted, points = wanted.withColumn("near", projected(False)), points.withColumn("block", block("id", "cell"))
 
     def look(wanted: DataFrame) -> DataFrame:
-        each = wanted.withColumn("block", F.explode(asked("near", "worst"))) \
-            .select("block", F.pmod(F.xxhash64("id"), F.lit(shares)).cast("int").alias("share"), "id", "v", "near")
-        return blocks.cogroup(each.groupBy("block", "share")).applyInPandas(within, _FOUND)
+        # a block is copied only where it has more queries than a task can hold
+        each = written(wanted.select("id", F.explode(asked("near", "worst")).alias("block")), "vector-queries")
+        shares = written(each.groupBy("block").agg(F.ceil(F.count("id") / query_rows).cast("int").alias("shares")), "vector-shares")
+        rows = points.join(shares, "block").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        dealt = each.join(shares.toDF("block", "of"), "block").join(wanted.select("id", "v", "near"), "id") \
+            .select("block", F.pmod(F.xxhash64("id"), F.col("of")).cast("int").alias("share"), "id", "v", "near")
+        return rows.groupBy("block", "share").cogroup(dealt.groupBy("block", "share")).applyInPandas(within, _FOUND)
 
     home = written(look(wanted.withColumn("worst", F.lit(None).cast("double"))), "vector-home")
     worst = home.groupBy("query_id").agg(F.min("score").alias("s"), F.count("score").alias("n")).filter(F.col("n") >= k)
     wanted = wanted.join(worst.withColumnRenamed("query_id", "id"), "id", "left") \
-        .withColumn("worst", F.coalesce(F.greatest(reach + square - 2 * F.col("s"), F.lit(0.0)), F.lit(float("inf"))))
+        .withColumn("worst", F.coalesce(F.greatest(reach + _square(F.col("v")) - 2 * F.col("s"), F.lit(0.0)), F.lit(float("inf"))))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return home.unionByName(look(wanted)).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
