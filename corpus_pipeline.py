@@ -1,8 +1,8 @@
 """From raw documents to training tokens, stage by stage.
 
 Bad documents go, then near-duplicates, then passages that repeat across what is left. The rest is
-mixed from its sources in training order, and encoded. Each stage is written as Parquet, so a run
-that breaks off costs one stage.
+mixed from its sources in training order, and encoded. Each stage is written as Parquet and read
+again, so a lost executor costs tasks of one stage only.
 """
 
 from __future__ import annotations
@@ -16,10 +16,20 @@ from tunegraph.session import lasting, scratch_path
 
 #: Column with the place of a document in training, from the mixing stage on.
 ORDER = "training_order"
+#: Documents that a Python worker gets at once. They are long, and Spark's 10,000 would fill its memory.
+BATCH = 1000
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python workers in batches of ``BATCH`` at most."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH:
+        spark.conf.set(name, str(BATCH))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality ranking does not reject."""
+    in_small_batches(spark)
     return docs.filter(quality.quality_score(ranking(spark, docs, sf_dir), F.col("text")) >= quality.KEEP_AT)
 
 
@@ -29,6 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document without an id comes after those that have one. Rows are told apart by their place in
     the files, which stays the same however a scan is split.
     """
+    in_small_batches(spark)
     docs = lasting(docs, "documents")
     place = docs.metadataColumn("_metadata")
     row = F.struct(place["file_path"].alias("file"), place["row_index"].alias("number")).alias("row")
@@ -40,6 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, without the passages that occur elsewhere too."""
+    in_small_batches(spark)
     found = repeated_passages.repeated_spans(docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("doc")))
     kept = repeated_passages.without_spans(F.col("text"), F.col("spans"), whole_characters=True).cast("string")
     text = F.when(F.size("spans") > 0, kept).otherwise(F.col("text"))
@@ -58,6 +70,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids, and whether these decode to the text again; in training order if they have one."""
+    in_small_batches(spark)
     coder = tokenizer(spark)
     docs = docs.orderBy(ORDER) if ORDER in docs.columns else docs
     ids = docs.withColumn("token_ids", coder.encode(F.col("text")))
