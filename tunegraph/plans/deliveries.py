@@ -132,7 +132,7 @@ def kmeans_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, over views named like the tables)
 
-_CLASSIFIED_CTE = """
+CLASSIFIED_CTE = """
 l AS (SELECT line_id, file_name, line_no, received_at,
              regexp_replace(line, '\\r$', '') AS text FROM song_file_lines),
 h AS (SELECT DISTINCT file_name, text FROM l WHERE line_no = 0),
@@ -150,7 +150,7 @@ r AS (SELECT c.*, CASE WHEN is_header THEN NULL
       FROM c)"""
 
 QUARANTINE_SONG_LINES_SQL = f"""
-WITH {_CLASSIFIED_CTE}
+WITH {CLASSIFIED_CTE}
 SELECT line_id, file_name, line_no, reason FROM r WHERE reason IS NOT NULL
 """
 
@@ -164,7 +164,7 @@ def _song_lines_sql() -> str:
     nums = ", ".join(f"{valid_double_sql(f(ld.SONG_FIELD_POSITIONS[c]))} AS {c}"
                      for c in ld.SONG_NUMBERS)
     return f"""
-WITH {_CLASSIFIED_CTE}
+WITH {CLASSIFIED_CTE}
 SELECT line_id, received_at, {f(0)} AS track_id, {f(23)} AS song_id, {f(16)} AS artist_id,
        {nums}
 FROM r WHERE starts_with(file_name, 'incoming/song_info/') AND NOT is_header AND reason IS NULL
@@ -174,7 +174,7 @@ FROM r WHERE starts_with(file_name, 'incoming/song_info/') AND NOT is_header AND
 PARSE_SONG_LINES_SQL = _song_lines_sql()
 
 PARSE_ARTIST_TERM_LINES_SQL = f"""
-WITH {_CLASSIFIED_CTE}
+WITH {CLASSIFIED_CTE}
 SELECT line_id, received_at, string_split(text, ';')[1] AS artist_id,
        nullif(string_split(text, ';')[2], '') AS term
 FROM r WHERE starts_with(file_name, 'incoming/artist_terms/') AND NOT is_header
@@ -182,7 +182,7 @@ FROM r WHERE starts_with(file_name, 'incoming/artist_terms/') AND NOT is_header
 """
 
 PARSE_SIMILARITY_LINES_SQL = f"""
-WITH {_CLASSIFIED_CTE}
+WITH {CLASSIFIED_CTE}
 SELECT line_id, received_at, string_split(text, ';')[1] AS artist_id,
        nullif(string_split(text, ';')[2], '') AS similar_id
 FROM r WHERE starts_with(file_name, 'incoming/similar_artists/') AND NOT is_header
@@ -190,7 +190,7 @@ FROM r WHERE starts_with(file_name, 'incoming/similar_artists/') AND NOT is_head
 """
 
 DELIVERY_FILE_SUMMARY_SQL = f"""
-WITH {_CLASSIFIED_CTE}
+WITH {CLASSIFIED_CTE}
 SELECT file_name, min(kind) AS kind, count(*) FILTER (WHERE line_no = 0) AS deliveries,
        count(*) AS lines, count(*) FILTER (WHERE is_header) AS header_lines,
        count(*) FILTER (WHERE reason IS NOT NULL) AS bad_lines,
@@ -214,7 +214,7 @@ def _upsert_sql() -> str:
     cols = ", ".join(f"string_split(text, ';')[{i + 1}] AS {c}" for i, c in enumerate(SONG_COLUMNS))
     names = ", ".join(SONG_COLUMNS)
     return f"""
-WITH {_CLASSIFIED_CTE},
+WITH {CLASSIFIED_CTE},
 acc AS (SELECT line_id, received_at, {cols} FROM r
         WHERE starts_with(file_name, 'incoming/song_info/') AND NOT is_header
               AND reason IS NULL),

@@ -63,12 +63,12 @@ def stream_hourly_deliveries_watermarked(spark: SparkSession, data_dir: str,
 
 def _reference_sql():
     from tunegraph.functions.sql import valid_double_sql
-    from tunegraph.plans.deliveries import _CLASSIFIED_CTE, PARSE_SONG_LINES_SQL
+    from tunegraph.plans.deliveries import CLASSIFIED_CTE, PARSE_SONG_LINES_SQL
 
     acc = """acc AS (SELECT * FROM r WHERE starts_with(file_name, 'incoming/song_info/')
                   AND NOT is_header AND reason IS NULL)"""
     counts = f"""
-WITH {_CLASSIFIED_CTE}, {acc},
+WITH {CLASSIFIED_CTE}, {acc},
 a AS (SELECT string_split(text, ';')[17] AS artist_id, string_split(text, ';')[1] AS track_id,
              file_name, line_no, received_at FROM acc)
 SELECT artist_id, count(DISTINCT (file_name, line_no)) AS delivered_lines,
@@ -76,7 +76,7 @@ SELECT artist_id, count(DISTINCT (file_name, line_no)) AS delivered_lines,
 FROM a WHERE artist_id IS NOT NULL GROUP BY artist_id
 """
     hourly = f"""
-WITH {_CLASSIFIED_CTE}
+WITH {CLASSIFIED_CTE}
 SELECT date_trunc('hour', received_at) AS window_start, kind, count(*) AS lines,
        count(*) FILTER (WHERE is_header) AS header_lines,
        count(*) FILTER (WHERE reason IS NOT NULL) AS bad_lines,
@@ -88,7 +88,7 @@ FROM r GROUP BY 1, 2
         return f"string_split(text, ';')[{i + 1}]"
 
     latest = f"""
-WITH {_CLASSIFIED_CTE}, {acc},
+WITH {CLASSIFIED_CTE}, {acc},
 v AS (SELECT {f(0)} AS track_id, line_id, received_at, {f(23)} AS song_id, {f(16)} AS artist_id,
              {valid_double_sql(f(6))} AS loudness, {valid_double_sql(f(7))} AS tempo,
              {valid_double_sql(f(5))} AS duration, {valid_double_sql(f(25))} AS song_hotness,
