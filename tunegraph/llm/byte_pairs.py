@@ -1,13 +1,17 @@
 """Byte-level BPE: texts to token ids and back, exactly as the vocabulary's own merges would.
 
-Encodings form a monoid: a string is halved until its parts are short, and the parts' tokens are
-joined up the tree. Merges across a seam can change tokens near it, so a window around the seam
-is encoded again, and grows until its ends are stable. They are once each end token and the
-one beside it are the encoding of their own joint bytes: a sequence in which every neighbouring
-pair is so is the encoding of the whole. Decoding only concatenates.
-
-The split pattern cuts texts into pieces that no merge crosses. Pieces repeat a lot, so each
-worker remembers those it has encoded, up to ``_REMEMBERED``.
+Encodings form a monoid: a text is halved until its parts are short, and the parts are joined up the
+tree. What stands at a seam can differ from what both sides made of it, so a window around it is
+encoded again, and grows until everything outside is certain.
+
+This happens on two levels. The split pattern cuts texts into pieces that no merge crosses. It looks
+at most ``_LOOK`` characters past a piece's start or end, and never back, so a piece that ends
+earlier stays, and from a cut that both sides share on all later ones are the same. Within a long
+piece the tokens are joined likewise: a window is stable once each end token and the one beside it
+are the encoding of their own joint bytes, as a sequence in which every neighbouring pair is so is
+the encoding of the whole. Decoding concatenates up the tree.
+
+Pieces repeat a lot, so each worker remembers the ids of those it has met, up to ``_REMEMBERED``.
 """
 
 from __future__ import annotations
@@ -15,8 +19,9 @@ from __future__ import annotations
 import base64
 import heapq
 from array import array
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import pyarrow as pa
 import regex
@@ -27,6 +32,9 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED = 1 << 19
 _LEAF = 24
+#: Characters of a text, and ids, that are handled at once.
+_PART = 2048
+_LOOK = 3
 
 
 class BytePairs:
@@ -81,21 +89,50 @@ class BytePairs:
         whole = self.ranks.get(raw)
         return (whole,) if whole is not None else tuple(self.ranks[t] for t in self._tree(raw))
 
+    def pieces(self, text: str) -> list[str]:
+        """The matches of the split pattern, which cover the text."""
+        if len(text) <= _PART:
+            return self.split.findall(text)
+        half = len(text) // 2
+        return self._joined(self.pieces(text[:half]), self.pieces(text[half:]))
+
+    def _joined(self, left: list[str], right: list[str]) -> list[str]:
+        """The pieces of two texts that follow each other; ``left`` is changed."""
+        seam, n = "", 4
+        while left and len(seam) < _LOOK:
+            seam = left.pop() + seam
+        while True:
+            window = seam + "".join(right[:n])
+            new, last = self.split.findall(window), len(window) - _LOOK
+            if n >= len(right):
+                return left + new
+            cuts = {at: i for i, at in enumerate(accumulate(map(len, right[:n]), initial=len(seam)))}
+            for i, at in enumerate(accumulate(map(len, new)), 1):
+                if at > last:
+                    break
+                if at in cuts:
+                    return left + new[:i] + right[cuts[at]:]
+            n *= 2
+
     def encode(self, text: str) -> array:
         """Ids of a text; no string in it is taken for a special token."""
-        ids, known = array("i"), self._pieces
-        for piece in self.split.findall(text):
-            if (got := known.get(piece)) is None:
-                if len(known) >= _REMEMBERED:
-                    known.clear()
-                got = self.piece(piece)
-                if len(got) < 64:
-                    known[piece] = got
-            ids.extend(got)
-        return ids
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        pieces, known = self.pieces(text), self._pieces
+        ids = list(map(known.get, pieces))
+        if None in ids:
+            for i, got in enumerate(ids):
+                if got is None:
+                    ids[i] = got = known.get(pieces[i]) or self.piece(pieces[i])
+                    if len(known) >= _REMEMBERED:
+                        known.clear()
+                    if len(got) < 64:
+                        known[pieces[i]] = got
+        return array("i", chain.from_iterable(ids))
+
+    def decode(self, ids: Sequence[int]) -> bytes:
+        if len(ids) <= _PART:
+            return b"".join(map(self.tokens.__getitem__, ids))
+        half = len(ids) // 2
+        return self.decode(ids[:half]) + self.decode(ids[half:])
 
 
 @lru_cache(2)
