@@ -76,6 +76,34 @@ def test_replayed_batch_is_not_counted_twice(spark, landing_parts, scratch_dir):
     assert _bag(sd.artist_counts(spark, root)) == _bag(sd.artist_counts(spark, once))
 
 
+def test_first_line_that_arrives_after_its_copies(spark, scratch_dir):
+    # made-up deliveries: the second brings the same file with another first line, a song line of the first
+    def song(n, artist="ARAAAAAAAAAAAAAAA1"):
+        return ";".join([f"TR{n:016d}"] + ["1"] * 15 + [artist] + ["1"] * 9)
+
+    name = ld.SONG_PREFIX + "2026-01-01/song_info_1.csv"
+    rows = [(name, 0, "track_id;title"), (name, 1, song(1)), (name, 2, song(2)), (name, 3, song(3, "ARAAAAAAAAAAAAAAA2")),
+            (name, 4, "no delimiter"), (name, 0, song(1)), (name, 1, song(2) + ";new"), (name, 0, song(3, "ARAAAAAAAAAAAAAAA2")),
+            (name, 0, "no delimiter"), (name, 5, song(1))]
+    lines = spark.createDataFrame([(i, *r, 3000 * i) for i, r in enumerate(rows)],
+                                  "line_id long, file_name string, line_no int, line string, at long") \
+        .withColumn("received_at", F.timestamp_seconds("at")).drop("at")
+    jobs = {"ingest": (sd.ingest_batch, sd.ingested_songs), "counts": (sd.artist_counts_batch, sd.artist_counts),
+            "hours": (sd.hourly_batch, sd.hourly_counts), "latest": (sd.latest_versions_batch, sd.latest_versions)}
+    for job, (process, result) in jobs.items():
+        found = {}
+        for cuts in ([0, 10], [0, 3, 5, 8, 10]):
+            root = f"{scratch_dir}/{job}-{len(cuts)}"
+            for batch, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                process(lines.filter(F.col("line_id").between(a, b - 1)), batch, root)
+                if job == "latest" and len(cuts) > 3:
+                    result(spark, root)
+            found[len(cuts)] = _bag(result(spark, root))
+        assert found[2] and found[2] == found[5], job
+    assert _bag(sd.ingested_songs(spark, f"{scratch_dir}/ingest-5")) == _bag(ld.parse_song_lines(lines))
+    assert sd.ingested(spark, f"{scratch_dir}/ingest-5", "quarantine").isEmpty()
+
+
 def _expected_counts(lines):
     acc = ld.accepted(lines, ld.SONG_PREFIX).select(
         ld.field(F.col("text"), 16).alias("artist_id"), ld.field(F.col("text"), 0).alias("track_id"),

@@ -7,17 +7,20 @@ failure therefore replaces its own output instead of adding to it, and the strea
 checkpoint (``<root>/_checkpoint``) makes a restart resume after the last committed batch:
 no line is lost or counted twice.
 
-Keyed results are kept as per-batch partial aggregates and merged when read (sums, maxima
-and ``max_by`` over the batches), so no batch rewrites earlier output. Lines of a file can
-arrive in later batches than its line 0, so the line-0 texts seen so far are kept in
-``<root>/headers`` for header detection.
+Keyed results are kept per batch and merged when read, so no batch rewrites earlier output.
+
+A file's first line makes every equal line of that file a header, whichever arrives first. So the
+first lines seen so far are kept in ``<root>/headers`` and all other lines in ``<root>/lines``. If a
+known file gets a first line that it didn't have, earlier lines equal to it are withdrawn: they are
+listed in ``<root>/withdrawn``, and the batch corrects what they had counted for. The result is
+that of all lines read at once, however they are dealt to batches.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunegraph.sources import landing as ld
@@ -72,17 +75,49 @@ def read_table(spark: SparkSession, root: str, table: str,
     return df
 
 
-def _classified(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
-    spark = batch.sparkSession
-    new_heads = ld.header_texts(batch)
-    _write(new_heads, root, "headers", batch_id)
-    prior = read_table(spark, root, "headers", before=batch_id)
-    return ld.classify(batch, None if prior is None else prior.drop("batch"))
+def _in_batch(df: DataFrame, batch_id: int) -> DataFrame:
+    return df.filter(F.col("batch") == batch_id)
+
 
+_ACCEPTED_SONG = f"startswith(file_name, '{ld.SONG_PREFIX}') AND NOT is_header AND reason IS NULL"
+_LINE_FIELDS = ["line_id", "file_name", "line_no", "received_at", "kind", "text", "reason", "is_header"]
 
-def _accepted_songs(c: DataFrame) -> DataFrame:
-    return c.filter(F.col("file_name").startswith(ld.SONG_PREFIX)
-                    & ~F.col("is_header") & F.col("reason").isNull())
+
+def _classified(batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, DataFrame | None]:
+    """The batch's lines by class, and the earlier lines that it shows to be headers (None: none).
+
+    The earlier ones come as they were classified until now. Each line is withdrawn once at most:
+    only first lines that the file didn't have before are looked for.
+    """
+    spark = batch.sparkSession
+    prior = read_table(spark, root, "headers", before=batch_id)
+    first = ld.header_texts(batch)
+    _write(batch.select("file_name").distinct().join(first, "file_name", "left"), root, "headers", batch_id)
+    lines = ld.classify(batch, prior)
+    song = [F.when(F.expr(_ACCEPTED_SONG), ld.field(F.col("text"), at)).alias(name) for name, at in (("track_id", 0), ("artist_id", 16))]
+    _write(lines.filter(~F.col("is_header")).select(*_LINE_FIELDS, *song), root, "lines", batch_id)
+    if prior is None:
+        return lines, None
+    late = first.join(prior.select("file_name").distinct(), "file_name", "left_semi") \
+        .join(prior, ["file_name", "header_text"], "left_anti")
+    if late.isEmpty():
+        return lines, None
+    earlier = read_table(spark, root, "lines", before=batch_id).drop("batch") \
+        .join(late.withColumnRenamed("header_text", "text"), ["file_name", "text"], "left_semi")
+    _write(earlier, root, "withdrawn", batch_id)
+    return lines, _in_batch(read_table(spark, root, "withdrawn"), batch_id).drop("batch")
+
+
+def _standing(table: DataFrame, root: str, before: int | None = None) -> DataFrame:
+    """The rows of ``table`` whose lines have not been withdrawn."""
+    gone = read_table(table.sparkSession, root, "withdrawn", before)
+    return table if gone is None else table.join(gone.select("line_id"), "line_id", "left_anti")
+
+
+def _song_lines(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The accepted song lines of all batches up to this one."""
+    lines = read_table(spark, root, "lines", before=batch_id + 1).filter(F.col("track_id").isNotNull())
+    return _standing(lines, root, batch_id + 1)
 
 
 # ---------------------------------------------------------------------------------------
@@ -91,79 +126,60 @@ def _accepted_songs(c: DataFrame) -> DataFrame:
 def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     batch = batch.persist()
     try:
-        c = _classified(batch, batch_id, root).persist()
+        c = _classified(batch, batch_id, root)[0].persist()
         t = F.col("text")
-        _write(ld.song_records(_accepted_songs(c)), root, "songs", batch_id)
+        _write(ld.song_records(c.filter(_ACCEPTED_SONG)), root, "songs", batch_id)
         _write(c.filter(F.col("reason").isNotNull())
                .select("line_id", "file_name", "line_no", "reason"), root, "quarantine", batch_id)
         ok = ~F.col("is_header") & F.col("reason").isNull()
-        terms = c.filter(F.col("file_name").startswith(ld.TERM_PREFIX) & ok)
-        _write(terms.select("line_id", "received_at", ld.field(t, 0).alias("artist_id"),
-                            F.when(ld.field(t, 1) != "", ld.field(t, 1)).alias("term")),
-               root, "artist_terms", batch_id)
-        sims = c.filter(F.col("file_name").startswith(ld.SIMILARITY_PREFIX) & ok)
-        _write(sims.select("line_id", "received_at", ld.field(t, 0).alias("artist_id"),
-                           F.when(ld.field(t, 1) != "", ld.field(t, 1)).alias("similar_id")),
-               root, "similar_artists", batch_id)
+        for prefix, table, second in ((ld.TERM_PREFIX, "artist_terms", "term"),
+                                      (ld.SIMILARITY_PREFIX, "similar_artists", "similar_id")):
+            _write(c.filter(F.col("file_name").startswith(prefix) & ok)
+                   .select("line_id", "received_at", ld.field(t, 0).alias("artist_id"),
+                           F.when(ld.field(t, 1) != "", ld.field(t, 1)).alias(second)), root, table, batch_id)
         c.unpersist()
     finally:
         batch.unpersist()
 
 
+def ingested(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """``songs``, ``artist_terms``, ``similar_artists`` or ``quarantine`` as the lines read so far have it."""
+    found = read_table(spark, root, table)
+    return _standing(found, root).select([c for c in found.columns if c != "batch"])
+
+
 def ingested_songs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "songs").drop("batch")
+    return ingested(spark, root, "songs")
 
 
 # ---------------------------------------------------------------------------------------
 # Running per-artist counts
 
 def artist_counts_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Count anew the lines of every artist whom the batch names or withdraws a line from."""
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        c = _classified(batch, batch_id, root)
-        acc = _accepted_songs(c).select(
-            ld.field(F.col("text"), 16).alias("artist_id"),
-            ld.field(F.col("text"), 0).alias("track_id"),
-            "file_name", "line_no", "received_at").filter(F.col("artist_id").isNotNull()) \
-            .persist()
-        lines = acc.select("artist_id", "file_name", "line_no") \
-            .dropDuplicates(["file_name", "line_no"])
-        seen = read_table(spark, root, "seen_lines", before=batch_id)
-        if seen is not None:
-            lines = lines.join(seen.select("file_name", "line_no"), ["file_name", "line_no"],
-                               "left_anti")
-        pairs = acc.select("artist_id", "track_id").distinct()
-        seen_p = read_table(spark, root, "seen_tracks", before=batch_id)
-        if seen_p is not None:
-            pairs = pairs.join(seen_p.select("artist_id", "track_id"),
-                               ["artist_id", "track_id"], "left_anti")
-        _write(lines, root, "seen_lines", batch_id)
-        _write(pairs, root, "seen_tracks", batch_id)
-        lines = read_table(spark, root, "seen_lines").filter(F.col("batch") == batch_id)
-        pairs = read_table(spark, root, "seen_tracks").filter(F.col("batch") == batch_id)
-        partial = (lines.select("artist_id", F.lit(1).alias("l"), F.lit(0).alias("t"),
-                                F.lit(None).cast("timestamp").alias("r"))
-                   .unionByName(pairs.select("artist_id", F.lit(0).alias("l"),
-                                             F.lit(1).alias("t"),
-                                             F.lit(None).cast("timestamp").alias("r")))
-                   .unionByName(acc.select("artist_id", F.lit(0).alias("l"), F.lit(0).alias("t"),
-                                           F.col("received_at").alias("r"))))
-        _write(partial.groupBy("artist_id").agg(
-            F.sum("l").cast("long").alias("delivered_lines"),
-            F.sum("t").cast("long").alias("distinct_tracks"),
-            F.max("r").alias("last_received_at")), root, "artist_counts", batch_id)
-        acc.unpersist()
+        withdrawn = _classified(batch, batch_id, root)[1]
+        lines = _song_lines(spark, root, batch_id)
+        touched = _in_batch(lines, batch_id).select("artist_id")
+        if withdrawn is not None:
+            touched = touched.unionByName(withdrawn.select("artist_id"))
+        touched = touched.dropna().distinct()
+        counts = lines.join(touched, "artist_id", "left_semi").groupBy("artist_id").agg(
+            F.countDistinct("file_name", "line_no").alias("delivered_lines"),
+            F.countDistinct("track_id").alias("distinct_tracks"),
+            F.max("received_at").alias("last_received_at"))
+        _write(touched.join(counts, "artist_id", "left"), root, "artist_counts", batch_id)
     finally:
         batch.unpersist()
 
 
 def artist_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The current counts: the per-batch partials merged."""
-    return read_table(spark, root, "artist_counts").groupBy("artist_id").agg(
-        F.sum("delivered_lines").cast("long").alias("delivered_lines"),
-        F.sum("distinct_tracks").cast("long").alias("distinct_tracks"),
-        F.max("last_received_at").alias("last_received_at"))
+    """The current counts: those of the last batch that touched each artist."""
+    counts = F.struct("delivered_lines", "distinct_tracks", "last_received_at")
+    return read_table(spark, root, "artist_counts").groupBy("artist_id").agg(F.max_by(counts, "batch").alias("last")) \
+        .select("artist_id", "last.*").filter(F.col("delivered_lines").isNotNull())
 
 
 # ---------------------------------------------------------------------------------------
@@ -174,16 +190,23 @@ def _utc_hour(at: str):
     return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(at)) / 3600) * 3600)
 
 
+def _by_class(lines: DataFrame, counts: dict) -> DataFrame:
+    return lines.groupBy(_utc_hour("received_at").alias("window_start"), "kind") \
+        .agg(*[F.sum(n.cast("long")).alias(name) for name, n in counts.items()])
+
+
 def hourly_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Count the batch's lines, and move withdrawn ones over to the headers of their hour."""
     batch = batch.persist()
     try:
-        c = _classified(batch, batch_id, root)
-        _write(c.groupBy(_utc_hour("received_at").alias("window_start"), "kind").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count(F.when(F.col("is_header"), 1)).alias("header_lines"),
-            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("bad_lines"),
-            F.count(F.when(~F.col("is_header") & F.col("reason").isNull(), 1))
-            .alias("accepted_lines")), root, "hourly", batch_id)
+        lines, withdrawn = _classified(batch, batch_id, root)
+        header, bad = F.col("is_header").cast("int"), F.col("reason").isNotNull().cast("int")
+        counts = _by_class(lines, {"lines": F.lit(1), "header_lines": header, "bad_lines": bad,
+                                   "accepted_lines": 1 - header - bad})
+        if withdrawn is not None:
+            counts = counts.unionByName(_by_class(withdrawn, {
+                "lines": F.lit(0), "header_lines": F.lit(1), "bad_lines": -bad, "accepted_lines": bad - 1}))
+        _write(counts, root, "hourly", batch_id)
     finally:
         batch.unpersist()
 
@@ -225,13 +248,24 @@ _VERSION_FIELDS = ["line_id", "received_at", "song_id", "artist_id", "loudness",
                    "duration", "song_hotness"]
 
 
+def _versions(lines: DataFrame) -> DataFrame:
+    return ld.song_records(lines).groupBy("track_id").agg(
+        F.max_by(F.struct(*_VERSION_FIELDS), F.struct("received_at", "line_id")).alias("v"),
+        F.count(F.lit(1)).alias("versions"))
+
+
 def latest_versions_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Keep the latest of the batch's versions, and start anew with tracks that lose an earlier line."""
     batch = batch.persist()
     try:
-        recs = ld.song_records(_accepted_songs(_classified(batch, batch_id, root)))
-        _write(recs.groupBy("track_id").agg(
-            F.max_by(F.struct(*_VERSION_FIELDS), F.struct("received_at", "line_id")).alias("v"),
-            F.count(F.lit(1)).alias("versions")), root, "track_versions", batch_id)
+        lines, withdrawn = _classified(batch, batch_id, root)
+        found = _versions(lines.filter(_ACCEPTED_SONG)).withColumn("anew", F.lit(False))
+        if withdrawn is not None:
+            tracks = withdrawn.select("track_id").dropna().distinct()
+            left = _song_lines(batch.sparkSession, root, batch_id).join(tracks, "track_id", "left_semi")
+            again = tracks.join(_versions(left), "track_id", "left").withColumn("anew", F.lit(True))
+            found = found.join(tracks, "track_id", "left_anti").unionByName(again)
+        _write(found, root, "track_versions", batch_id)
     finally:
         batch.unpersist()
 
@@ -246,9 +280,11 @@ def latest_versions(spark: SparkSession, root: str) -> DataFrame:
     table = current(spark, f"{root}/tracks")
     if table is not None:
         done = table.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
-        new = table.unionByName(new.filter(F.col("batch") > done))
-    merged = replace(new.groupBy("track_id").agg(
+        new = table.withColumn("anew", F.lit(False)).unionByName(new.filter(F.col("batch") > done))
+    restart = F.max(F.when(F.col("anew"), F.col("batch"))).over(Window.partitionBy("track_id"))
+    valid = new.withColumn("restart", restart).filter("restart IS NULL OR batch >= restart")
+    merged = replace(valid.groupBy("track_id").agg(
         F.max_by("v", F.struct("v.received_at", "v.line_id")).alias("v"),
-        F.sum("versions").cast("long").alias("versions"), F.max("batch").alias("batch")), f"{root}/tracks")
-    return merged.select("track_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION_FIELDS],
+        F.coalesce(F.sum("versions"), F.lit(0)).cast("long").alias("versions"), F.max("batch").alias("batch")), f"{root}/tracks")
+    return merged.filter("versions > 0").select("track_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION_FIELDS],
                          "versions")
