@@ -1,13 +1,14 @@
-"""Where artists stand in the similar-artist lists: clicks from the top, and how close their scene is."""
+"""Where artists stand in the similar-artist lists: clicks from the top, how close their scene is, and what holds it together."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegraph.operators import paths
+from tunegraph.operators import cores, paths
+from tunegraph.operators.graph import weighted_pairs
 from tunegraph.plans.artist_graph import TOP_ARTISTS_SQL, top_artists
-from tunegraph.sources.tables import similar_artists
+from tunegraph.sources.tables import artist_terms, similar_artists
 
 
 def artist_steps_from_top(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,18 @@ def artist_neighbour_links(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.try_divide(F.col("linked_pairs"), n * (n - 1) / 2).alias("linked_share"))
 
 
+def artist_graph_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep inside a tightly linked group of similar artists each one sits."""
+    return cores.core_numbers(similar_artists(spark, data_dir).toDF("a", "b")).withColumnRenamed("vertex", "artist_id")
+
+
+def strongest_artist_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links with the most shared terms that still join all artists of the shared-term graph."""
+    pairs = weighted_pairs(artist_terms(spark, data_dir), similar_artists(spark, data_dir)).filter("a != b")
+    links = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "weight").distinct()
+    return cores.strongest_links(links).toDF("artist_a", "artist_b", "weight")
+
+
 ARTIST_STEPS_FROM_TOP_SQL = f"""
 WITH RECURSIVE
 links AS (SELECT DISTINCT artist_id AS a, similar_id AS b FROM artist_similarity WHERE similar_id IS NOT NULL),
