@@ -148,6 +148,27 @@ def test_registered_streams_match_reference_sql(spark, name):
     assert_matches_sql(getattr(streams, name)(spark, d), getattr(streams, name.upper() + "_SQL"), d)
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_sessions_match_reference_sql(spark, sf):
+    from comparing import assert_matches_sql
+    assert_matches_sql(streams.stream_delivery_sessions(spark, sf_dir(sf)), streams.STREAM_DELIVERY_SESSIONS_SQL, sf_dir(sf))
+
+
+def test_late_line_joins_two_sessions(spark, scratch_dir):
+    # made-up landing times in seconds; exactly ten minutes apart is one session, a second more is two
+    batches = [[("a", 0), ("a", 600), ("b", 1201), ("a", 5000)], [("a", 5601), ("b", 5100)], [("c", 900)]]
+    want = [[(0, 600, 1, 2), (1201, 1201, 1, 1), (5000, 5000, 1, 1)],
+            [(0, 600, 1, 2), (1201, 1201, 1, 1), (5000, 5601, 2, 3)],
+            [(0, 1201, 3, 4), (5000, 5601, 2, 3)]]
+    for batch, rows in enumerate(batches):
+        lines = spark.createDataFrame([(f"incoming/song_info/{f}.csv", at) for f, at in rows], "file_name string, at long") \
+            .withColumn("received_at", F.timestamp_seconds("at"))
+        sd.sessions_batch(lines, batch, scratch_dir)
+        got = sd.delivery_sessions(spark, scratch_dir).select(
+            F.unix_seconds("session_start"), F.unix_seconds("last_received_at"), "files", "lines")
+        assert sorted(map(tuple, got.collect())) == want[batch]
+
+
 def test_watermarked_counts_never_exceed_full_counts(spark):
     from tunegraph.plans import streams
     d = sf_dir("sf0.01")

@@ -40,6 +40,12 @@ def stream_hourly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sd.hourly_counts(spark, root)
 
 
+def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When suppliers deliver and how much: bursts of lines of one kind, at most ten minutes apart."""
+    root = _run(spark, data_dir, "stream-sessions", sd.sessions_batch)
+    return sd.delivery_sessions(spark, root)
+
+
 def stream_latest_track_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest accepted version of every delivered track."""
     root = _run(spark, data_dir, "stream-latest-versions", sd.latest_versions_batch)
@@ -102,3 +108,13 @@ SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY track_id
 
 (STREAM_INGEST_DELIVERIES_SQL, STREAM_ARTIST_SONG_COUNTS_SQL, STREAM_HOURLY_DELIVERIES_SQL,
  STREAM_LATEST_TRACK_VERSIONS_SQL) = _reference_sql()
+
+STREAM_DELIVERY_SESSIONS_SQL = """
+WITH l AS (SELECT split_part(file_name, '/', 2) AS kind, file_name, received_at, line_id FROM song_file_lines),
+g AS (SELECT *, CASE WHEN received_at > lag(received_at) OVER (PARTITION BY kind ORDER BY received_at, line_id)
+                          + INTERVAL 10 MINUTE THEN 1 ELSE 0 END AS starts FROM l),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY kind ORDER BY received_at, line_id) AS session FROM g)
+SELECT kind, min(received_at) AS session_start, max(received_at) AS last_received_at,
+       count(DISTINCT file_name) AS files, count(*) AS lines
+FROM s GROUP BY kind, session
+"""

@@ -241,6 +241,39 @@ def open_hours(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.max_by("lines", "batch").alias("lines"))
 
 
+# ---------------------------------------------------------------------------------------
+# Delivery sessions
+
+#: Seconds without a line that end a session. Lines of one span of this length always share one.
+SESSION_GAP = 600
+
+
+def sessions_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Keep how many lines of each file landed in each span of time, and the first and last of them."""
+    span = F.floor(F.unix_seconds("received_at") / SESSION_GAP).alias("span")
+    _write(batch.groupBy(ld.file_kind("file_name").alias("kind"), span, "file_name").agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count("*").alias("lines")),
+        root, "spans", batch_id)
+
+
+def delivery_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """kind, session_start, last_received_at, files, lines: bursts of lines with quiet time around them.
+
+    However late a line is, it counts, and it may join two sessions. What is put in order is one row
+    for each span and kind, so its size depends on the time covered and not on the number of lines.
+    """
+    landed = read_table(spark, root, "spans")
+    in_order = Window.partitionBy("kind").orderBy("span")
+    quiet = F.col("first") > F.lag("last").over(in_order) + F.make_dt_interval(secs=F.lit(SESSION_GAP))
+    spans = landed.groupBy("kind", "span").agg(F.min("first").alias("first"), F.max("last").alias("last")) \
+        .withColumn("starts", F.when(quiet, 1).otherwise(0)).withColumn("session", F.sum("starts").over(in_order))
+    files = landed.join(spans.select("kind", "span", "session"), ["kind", "span"]) \
+        .groupBy("kind", "session", "file_name").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("lines").alias("lines"))
+    return files.groupBy("kind", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("last_received_at"),
+        F.count("*").alias("files"), F.sum("lines").alias("lines")).drop("session")
+
+
 # ---------------------------------------------------------------------------------------
 # Latest version of every track
 
