@@ -2,7 +2,8 @@
 
 Bad documents go, then near-duplicates, then passages that repeat across what is left. The rest is
 mixed from its sources in training order, and encoded. Each stage is written as Parquet and read
-again, so a lost executor costs tasks of one stage only.
+again, so a lost executor costs tasks of one stage only. A run that is stopped can go on after the
+last finished stage, if it is given a folder of its own.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tunegraph.llm import mixing, quality, repeated_passages, simhash
 from tunegraph.llm.queries import ranking, source_schedule, tokenizer
 from tunegraph.session import lasting, scratch_path
+from tunegraph.sources.versions import current, replace
 
 #: Column with the place of a document in training, from the mixing stage on.
 ORDER = "training_order"
@@ -86,11 +88,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's documents, the last one's result as a table sorted by ``training_order``."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the folder's documents, the last one's result as a table sorted by ``training_order``.
+
+    Stages are written to ``folder``, by default a new one. Those that an earlier run finished there
+    are taken as they are, so use one folder for the same documents only.
+    """
+    folder = folder or scratch_path(spark, "pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        done = current(spark, f"{folder}/{name}")
+        docs = replace(stage(spark, docs, sf_dir), f"{folder}/{name}") if done is None else done
     return docs.orderBy(ORDER)
