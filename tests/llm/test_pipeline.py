@@ -98,3 +98,24 @@ def test_training_order_outlasts_files(spark, tmp_path):
     parts = sorted((tmp_path / "tokens").glob("*.parquet"))
     assert [r.doc_id for p in parts for r in spark.read.parquet(str(p)).collect()] == want
     assert [r.doc_id for r in spark.read.parquet(f"{tmp_path}/tokens").orderBy("training_order").collect()] == want
+
+
+def test_stopped_run_goes_on_after_the_last_finished_stage(spark, corpus, tmp_path, monkeypatch):
+    calls, broken = [], [True]
+
+    def number(spark, docs, _):
+        calls.append("number")
+        return docs.withColumn("training_order", F.col("n_chars"))
+
+    def half(spark, docs, _):
+        calls.append("half")
+        fails = F.raise_error(F.lit("stopped")).cast("boolean") if broken.pop() else F.col("doc_id") % 2 == 0
+        return docs.filter(fails)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("number", number), ("half", half)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, corpus, str(tmp_path))
+    broken.append(False)
+    first = [r.doc_id for r in corpus_pipeline.run(spark, corpus, str(tmp_path)).collect()]
+    assert calls == ["number", "half", "half"] and set(range(0, 80, 2)) <= set(first)
+    assert [r.doc_id for r in corpus_pipeline.run(spark, corpus, str(tmp_path)).collect()] == first and len(calls) == 3
