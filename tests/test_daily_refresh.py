@@ -46,3 +46,32 @@ def test_refresh_in_parts_and_after_a_stop(spark, scratch_dir, monkeypatch):
         columns = SONG_COLUMNS if name == "song_info" else given[name].columns
         one, other = left[name].select(columns), current(spark, f"{scratch_dir}/whole/{name}").select(columns)
         assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty(), name
+
+
+def _spread(lines, seconds: int):
+    """The lines as if each had landed ``seconds`` after the one before."""
+    return lines.withColumn("received_at", F.timestamp_seconds(F.col("line_id") * seconds))
+
+
+def _jobs(spark, given, lines, root) -> int:
+    spark.sparkContext.setJobGroup(root, root)
+    dr.refresh_days(given, lines, root)
+    spark.sparkContext.setJobGroup("rest", "rest")
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(root))
+
+
+def test_many_days_take_as_many_jobs_as_one_and_each_can_be_read(spark, scratch_dir):
+    d = sf_dir("sf0.001")
+    given = {"song_info": tables.songs(spark, d), "artist_term": tables.artist_terms(spark, d),
+             "artist_similarity": tables.similar_artists(spark, d)}
+    lines = tables.landed_lines(spark, d).limit(200).localCheckpoint()
+    many = _spread(lines, 10_000)
+    assert _jobs(spark, given, many, f"{scratch_dir}/many") < 1.5 * _jobs(spark, given, _spread(lines, 1), f"{scratch_dir}/one")
+
+    log = current(spark, f"{scratch_dir}/many/log")
+    middle = log.filter("refresh <= 12").agg(F.max("last_line_id")).first()[0]
+    dr.refresh_days(given, many.filter(F.col("line_id") <= middle), f"{scratch_dir}/part")
+    then, part = dr.refreshed_tables(spark, f"{scratch_dir}/many", 12), dr.refreshed_tables(spark, f"{scratch_dir}/part")
+    for name in given:
+        one, other = then[name], part[name].select(then[name].columns)
+        assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty(), name

@@ -1,14 +1,18 @@
 """Keeping the catalogue up to date day by day, from the lines that landed since the last refresh.
 
 Every song row keeps when its version landed, so a day's lines are enough to tell which tracks
-change. A refresh writes its tables to a folder of its own, ``<root>/<number>``, and counts once it
-is in the table ``<root>/log``. One that is stopped before leaves the last refresh as it was, and
-the next run starts from there: no line is lost or applied twice.
+change. There is one refresh for each day. All days that have landed since the last run are worked
+out together, in order within each track or pair, so the time of a run doesn't follow the number of days.
+
+A run writes its tables to a folder of its own, ``<root>/<its last refresh>``, and counts once it is in the
+table ``<root>/log``. Each row says which refresh brought it (``since``) and which replaced it (``until``), so
+that the tables can be read as any refresh left them. A run that is stopped before leaves the last one as
+it was, and the next run starts from there: no line is lost or applied twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunegraph.operators.ordered import max_before
@@ -18,52 +22,63 @@ from tunegraph.sources import landing as ld
 from tunegraph.sources.tables import SONG_COLUMNS, artist_terms, landed_lines, similar_artists, songs
 from tunegraph.sources.versions import current, replace
 
-LOG = "refresh int, last_line_id long, day date, kind string, lines long, added long, replaced long, unchanged long"
+LOG = "run int, refresh int, last_line_id long, day date, kind string, lines long, added long, replaced long, unchanged long"
 #: Tables by the kind of file that brings their rows.
 TABLES = {"song_info": "song_info", "artist_terms": "artist_term", "similar_artists": "artist_similarity"}
 _VERSION = "struct<received_at:timestamp,line_id:bigint>"
+_FATES = ("added", "replaced", "unchanged")
 
 
 def with_later_versions(table: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``table`` with the tracks of ``accepted`` song lines that are new or landed later, and what became of each track.
+    """``table`` with the tracks of ``accepted`` song lines that are new or landed later, and each track's fate by refresh.
 
     ``version`` holds when a row landed and on which line; it is null for rows that no delivery brought.
     """
     version = F.struct("received_at", "line_id")
-    latest = ld.song_rows_as_text(accepted).groupBy("track_id") \
+    latest = ld.song_rows_as_text(accepted, "refresh").groupBy("track_id", "refresh") \
         .agg(F.max_by(F.struct(*SONG_COLUMNS, version.alias("version")), version).alias("row"))
-    kept = table.groupBy("track_id").agg(F.max("version").alias("kept"), F.lit(True).alias("known"))
-    fate = F.when(F.col("known").isNull(), "added") \
+    given = table.groupBy("track_id").agg(F.max("version").alias("given"), F.lit(True).alias("known"))
+    earlier = Window.partitionBy("track_id").orderBy("refresh").rowsBetween(Window.unboundedPreceding, -1)
+    kept = F.greatest("given", F.max("row.version").over(earlier))
+    fate = F.when(F.col("known").isNull() & F.col("kept").isNull(), "added") \
         .when(F.col("kept").isNull() | (F.col("row.version") > F.col("kept")), "replaced").otherwise("unchanged")
-    tracks = written(latest.join(kept, "track_id", "left").select("track_id", "row", fate.alias("fate")), "delivered-tracks")
+    tracks = latest.join(given, "track_id", "left").withColumn("kept", kept).select("track_id", "refresh", "row", fate.alias("fate"))
+    tracks = written(tracks, "delivered-tracks")
     taken = tracks.filter("fate != 'unchanged'")
-    return table.join(taken, "track_id", "left_anti").unionByName(taken.select("row.*")), tracks
+    next_one = F.lead("refresh").over(Window.partitionBy("track_id").orderBy("refresh"))
+    brought = taken.select("row.*", F.col("refresh").alias("since"), next_one.alias("until"))
+    ended = taken.groupBy("track_id").agg(F.min("refresh").alias("until"))
+    return table.drop("until").join(ended, "track_id", "left").unionByName(brought), tracks
 
 
 def with_new_pairs(table: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``table`` with the pairs of ``accepted`` lines that it lacks, and what became of each pair."""
-    key, other = table.columns
+    """``table`` with the pairs of ``accepted`` lines that it lacks, and each pair's fate by refresh."""
+    key, other = (c for c in table.columns if c not in ("since", "until"))
     second = ld.field(F.col("text"), 1)
-    pairs = accepted.select(ld.field(F.col("text"), 0).alias(key), F.when(second != "", second).alias(other)).dropna().distinct()
-    known = table.distinct().withColumn("known", F.lit(True))
-    fate = F.when(F.col("known").isNull(), "added").otherwise("unchanged").alias("fate")
-    pairs = written(pairs.join(known, table.columns, "left").select(key, other, fate), "delivered-pairs")
-    return table.unionByName(pairs.filter("fate = 'added'").drop("fate")), pairs
+    pairs = accepted.select(ld.field(F.col("text"), 0).alias(key), F.when(second != "", second).alias(other), "refresh").dropna().distinct()
+    known = table.select(key, other).distinct().withColumn("known", F.lit(True))
+    first = F.min("refresh").over(Window.partitionBy(key, other))
+    fate = F.when(F.col("known").isNull() & (F.col("refresh") == F.col("first")), "added").otherwise("unchanged").alias("fate")
+    pairs = written(pairs.withColumn("first", first).join(known, [key, other], "left").select(key, other, "refresh", fate), "delivered-pairs")
+    added = pairs.filter("fate = 'added'").select(key, other, F.col("refresh").alias("since"), F.lit(None).cast("int").alias("until"))
+    return table.unionByName(added), pairs
 
 
-def _days(lines: DataFrame, after) -> list:
-    """day, first and last line id of each day's ``lines``, in order.
+def _by_day(lines: DataFrame, after, done: int) -> DataFrame:
+    """``lines`` with the day that each belongs to, and the number of that day's refresh, counted on from ``done``.
 
     Lines that land late belong to the day that had begun when they did, so days follow line ids.
     """
-    seen = max_before(lines.select("line_id", "received_at"), "line_id", "received_at", "before")
+    seen = max_before(lines, "line_id", "received_at", "before")
     begun = F.date_from_unix_date(F.floor(F.unix_seconds(F.greatest("received_at", "before")) / 86400).cast("int"))
-    return seen.groupBy(F.greatest(begun, F.lit(after).cast("date")).alias("day")) \
-        .agg(F.min("line_id").alias("first"), F.max("line_id").alias("last")).orderBy("day").collect()
+    dated = written(seen.withColumn("day", F.greatest(begun, F.lit(after).cast("date"))).drop("before"), "dated-lines")
+    # one row for each day
+    days = dated.select("day").distinct().withColumn("refresh", F.row_number().over(Window.orderBy("day")) + done)
+    return dated.join(F.broadcast(days), "day")
 
 
 def refresh_days(given: dict[str, DataFrame], lines: DataFrame, root: str) -> DataFrame:
-    """Apply the ``lines`` landed since the last refresh under ``root``, one day at a time, and return the log.
+    """Apply the ``lines`` landed since the last refresh under ``root``, day after day, and return the log.
 
     ``given`` has the tables to start from, by name. The log has one row for each day and kind of file.
     If one day's lines came to several refreshes, it has a row for each.
@@ -78,32 +93,43 @@ def refresh_days(given: dict[str, DataFrame], lines: DataFrame, root: str) -> Da
         version = F.lit(None).cast(_VERSION).alias("version")
         tables = {**given, "song_info": given["song_info"].select(*SONG_COLUMNS, version).distinct(),
                   "headers": spark.createDataFrame([], "file_name string, header_text string")}
+        tables = {name: table.withColumn("since", F.lit(0)) for name, table in tables.items()}
     if log is None:
         log = spark.createDataFrame([], LOG)
     if lines.isEmpty():
         return log
-    for number, day in enumerate(_days(lines, done and done.day), done.refresh + 1 if done else 1):
-        landed = lines.filter(F.col("line_id").between(day.first, day.last))
-        sorted_out = written(ld.classify(landed, tables["headers"]), "landed-lines")
-        new = {"headers": tables["headers"].unionByName(ld.header_texts(landed)).distinct(),
-               "quarantine": sorted_out.filter("reason IS NOT NULL").select("line_id", "file_name", "line_no", "reason")}
-        fates = {}
-        for kind, name in TABLES.items():
-            accepted = sorted_out.filter((F.col("kind") == kind) & ~F.col("is_header") & F.col("reason").isNull())
-            apply = with_later_versions if name == "song_info" else with_new_pairs
-            new[name], items = apply(tables[name], accepted)
-            fates[kind] = {r.fate: r["count"] for r in items.groupBy("fate").count().collect()}
-        tables = {name: replace(table, f"{root}/{number}/{name}") for name, table in new.items()}
-        rows = [(number, day.last, day.day, r.kind, r["count"], *(fates.get(r.kind, {}).get(f, 0) for f in ("added", "replaced", "unchanged")))
-                for r in sorted_out.groupBy("kind").count().collect()]
-        log = replace(log.unionByName(spark.createDataFrame(rows, LOG)).coalesce(1), f"{root}/log")
-    return log
-
-
-def refreshed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The tables that the last finished refresh under ``root`` left, with the first lines of all files so far."""
-    number = current(spark, f"{root}/log").agg(F.max("refresh")).first()[0]
-    return {name: current(spark, f"{root}/{number}/{name}") for name in (*TABLES.values(), "headers")}
+    landed = _by_day(lines, done and done.day, done.refresh if done else 0)
+    number = landed.agg(F.max("refresh")).first()[0]
+    tables = {name: table.withColumn("until", F.lit(None).cast("int")) for name, table in tables.items()}
+    sorted_out = written(ld.classify(landed, tables["headers"], "refresh", "day"), "landed-lines")
+    headers = landed.filter("line_no = 0").groupBy("file_name", ld.stripped().alias("header_text")).agg(F.min("refresh").alias("since")) \
+        .join(tables["headers"], ["file_name", "header_text"], "left_anti").withColumn("until", F.lit(None).cast("int"))
+    new = {"headers": tables["headers"].unionByName(headers),
+           "quarantine": sorted_out.filter("reason IS NOT NULL").select("line_id", "file_name", "line_no", "reason", F.col("refresh").alias("since"))}
+    fates = []
+    for kind, name in TABLES.items():
+        accepted = sorted_out.filter((F.col("kind") == kind) & ~F.col("is_header") & F.col("reason").isNull())
+        apply = with_later_versions if name == "song_info" else with_new_pairs
+        new[name], items = apply(tables[name], accepted)
+        fates.append(items.groupBy("refresh", F.lit(kind).alias("kind")).agg(*(F.count_if(F.col("fate") == f).alias(f) for f in _FATES)))
+    for name, table in new.items():
+        replace(table, f"{root}/{number}/{name}")
+    last = sorted_out.groupBy("refresh").agg(F.max("line_id").alias("last_line_id"))
+    rows = sorted_out.groupBy("refresh", "day", "kind").agg(F.count("*").alias("lines")).join(last, "refresh") \
+        .join(fates[0].unionByName(fates[1]).unionByName(fates[2]), ["refresh", "kind"], "left").fillna(0, _FATES).withColumn("run", F.lit(number))
+    return replace(log.unionByName(rows.select(log.columns)).coalesce(1), f"{root}/log")
+
+
+def refreshed_tables(spark: SparkSession, root: str, refresh: int | None = None) -> dict[str, DataFrame]:
+    """The tables under ``root`` as the given ``refresh`` left them, by default the last finished one.
+
+    ``headers`` has the first lines of all files so far.
+    """
+    runs = current(spark, f"{root}/log").select("run").distinct()
+    number = refresh or runs.agg(F.max("run")).first()[0]
+    run = runs.filter(F.col("run") >= number).agg(F.min("run")).first()[0]
+    valid = (F.col("since") <= number) & (F.col("until").isNull() | (F.col("until") > number))
+    return {name: current(spark, f"{root}/{run}/{name}").filter(valid).drop("until") for name in (*TABLES.values(), "headers")}
 
 
 def daily_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:

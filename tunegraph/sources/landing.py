@@ -65,8 +65,8 @@ def header_texts(lines: DataFrame) -> DataFrame:
         .select("file_name", stripped().alias("header_text")).distinct()
 
 
-def classify(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
-    """Every landed line with text, kind, is_header and reason (null when accepted).
+def classify(lines: DataFrame, known_headers: DataFrame | None = None, *keep: str) -> DataFrame:
+    """Every landed line with text, kind, is_header and reason (null when accepted), and the columns ``keep``.
 
     Headers are found by joining each line to its file's line-0 texts on
     ``(file_name, text)``; the key includes the text, so one very large file still spreads
@@ -74,7 +74,7 @@ def classify(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFr
     earlier, for lines that arrive in later batches than their file's line 0.
     """
     base = lines.select("line_id", "file_name", "line_no", "received_at",
-                        stripped().alias("text"))
+                        stripped().alias("text"), *keep)
     heads = header_texts(lines)
     if known_headers is not None:
         heads = heads.unionByName(known_headers.select("file_name", "header_text")).distinct()
@@ -86,7 +86,7 @@ def classify(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFr
     return j.select(
         "line_id", "file_name", "line_no", "received_at", "text",
         file_kind("file_name").alias("kind"), is_header.alias("is_header"),
-        F.when(~is_header, bad_reason(F.col("text"), F.col("file_name"))).alias("reason"))
+        F.when(~is_header, bad_reason(F.col("text"), F.col("file_name"))).alias("reason"), *keep)
 
 
 def quarantined(lines: DataFrame) -> DataFrame:
@@ -113,10 +113,10 @@ def song_records(accepted_lines: DataFrame) -> DataFrame:
     return accepted_lines.select(*cols)
 
 
-def song_rows_as_text(accepted_lines: DataFrame) -> DataFrame:
-    """The 26 song fields of each accepted line as text, plus line_id and received_at."""
+def song_rows_as_text(accepted_lines: DataFrame, *keep: str) -> DataFrame:
+    """The 26 song fields of each accepted line as text, plus line_id, received_at and the columns ``keep``."""
     t = F.col("text")
-    return accepted_lines.select("line_id", "received_at",
+    return accepted_lines.select("line_id", "received_at", *keep,
                                  *[field(t, i).alias(c) for i, c in enumerate(SONG_COLUMNS)])
 
 
