@@ -1,4 +1,5 @@
 import collections
+import random
 
 import numpy as np
 import pandas as pd
@@ -117,3 +118,16 @@ def test_cluster_artists_are_those_with_most_songs(spark, sf):
         mine = got[got.cluster == cluster].sort_values("rank")
         assert list(zip(-mine.songs, mine.artist_id)) == counts
         assert set(mine.lo) == {part.loudness.min()} and set(mine.hi) == {part.loudness.max()}
+
+
+def test_ways_over_a_hub_are_counted_in_blocks(spark):
+    rng = random.Random(5)
+    pairs = {(f"a{rng.randrange(60):02}", f"a{int(60 * rng.random() ** 3):02}") for _ in range(500)}
+    pairs = {(a, b) for a, b in pairs if a != b}
+    ways = collections.Counter((a, d) for a, b in pairs for c, d in pairs if b == c and a != d and (a, d) not in pairs)
+    expected = set()
+    for start in {a for a, _ in ways}:
+        counts = sorted((n for (a, _), n in ways.items() if a == start), reverse=True)
+        expected |= {(a, d, n) for (a, d), n in ways.items() if a == start and n >= counts[:3][-1]}
+    found = links.two_links_away(spark.createDataFrame(sorted(pairs), "from string, to string"), 3, 100, 150)
+    assert {tuple(r) for r in found.collect()} == expected
