@@ -131,3 +131,17 @@ def test_ways_over_a_hub_are_counted_in_blocks(spark):
         expected |= {(a, d, n) for (a, d), n in ways.items() if a == start and n >= counts[:3][-1]}
     found = links.two_links_away(spark.createDataFrame(sorted(pairs), "from string, to string"), 3, 100, 150)
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_pagerank_rounds_carry_numbers_only(spark, monkeypatch):
+    kinds, write = [], links.written
+
+    def kept(df, name):
+        if name in ("artist-link-parts", "artist-scores"):
+            kinds.extend(kind for _, kind in df.dtypes)
+        return write(df, name)
+
+    monkeypatch.setattr(links, "written", kept)
+    found = links.pagerank(spark.createDataFrame([("a", "b"), ("b", "a"), ("c", None)], "artist_id string, similar_id string"))
+    assert {r.artist_id for r in found.collect()} == {"a", "b", "c"}
+    assert kinds and "string" not in kinds
