@@ -69,3 +69,17 @@ def test_small_graphs(spark):
     assert {tuple(r) for r in got} == kept_in_turn(links)
     none = spark.createDataFrame([], "a string, b string, weight int")
     assert cores.strongest_links(none).isEmpty() and cores.core_numbers(none).isEmpty()
+
+
+def test_no_round_broadcasts_its_state(spark, monkeypatch):
+    plans, write = [], cores.written
+
+    def kept(df, name):
+        if name == "core-round":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(cores, "written", kept)
+    pairs = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "e")], "a string, b string")
+    assert {tuple(r) for r in cores.core_numbers(pairs).collect()} == {("a", 2, 2), ("b", 2, 2), ("c", 3, 2), ("d", 2, 1), ("e", 1, 1)}
+    assert len(plans) > 1 and not any("Broadcast" in p for p in plans)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunegraph.operators.components import connected_components
+from tunegraph.operators.ranking import numbered_links
 from tunegraph.session import written
 
 
@@ -24,20 +25,21 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     neighbours at k or more, until no vertex falls any more. A round sends one count for each vertex
     and different value beside it, of which there are few: a graph of n links has at most about
     sqrt(2n) different numbers of neighbours. The rounds follow the depth to which the graph can be peeled.
+    Vertices are numbers meanwhile, and no round hands its state to the driver to be broadcast.
     """
     both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    links = written(pairs.filter("a != b").select(both.alias("e")).select("e.a", "e.b").distinct(), "core-links")
+    ids, links = numbered_links(written(pairs.filter("a != b").select(both.alias("e")).select("e.a", "e.b").distinct(), "core-links"), "a", "b")
     state = written(links.groupBy(F.col("a").alias("vertex")).agg(F.count("*").alias("neighbours"))
                     .withColumn("core", F.col("neighbours")).withColumn("fell", F.lit(True)), "core-round")
     higher = Window.partitionBy("vertex").orderBy(F.desc("core"))
     while not state.filter("fell").isEmpty():
-        beside = links.join(state.select(F.col("vertex").alias("b"), "core"), "b") \
+        beside = links.join(state.select(F.col("vertex").alias("b"), "core").hint("merge"), "b") \
             .groupBy(F.col("a").alias("vertex"), "core").agg(F.count("*").alias("n"))
         held = beside.withColumn("n", F.sum("n").over(higher)) \
             .groupBy("vertex").agg(F.max(F.least("core", "n")).alias("held"))
-        state = written(state.join(held, "vertex").select(
+        state = written(state.join(held.hint("merge"), "vertex").select(
             "vertex", "neighbours", F.least("core", "held").alias("core"), (F.col("held") < F.col("core")).alias("fell")), "core-round")
-    return state.select("vertex", "neighbours", F.col("core").cast("int").alias("core"))
+    return state.join(ids.toDF("id", "vertex"), "vertex").select(F.col("id").alias("vertex"), "neighbours", F.col("core").cast("int").alias("core"))
 
 
 def strongest_links(links: DataFrame) -> DataFrame:
