@@ -175,3 +175,22 @@ def test_full_shards_exchange_members(spark, pairs, alone, shards, most_cut):
 def test_groups_are_cut_only_where_none_fits():
     assert sharding.packed({3: 1, 2: 2}, [4, 3]) == {3: [(0, [(1, 3)])], 2: [(0, [(0, 2)])]}
     assert sharding.packed({9: 1, 2: 1}, [4, 5, 3]) == {9: [(0, [(1, 5), (0, 4)])], 2: [(0, [(2, 2)])]}
+
+
+def test_quality_is_learned_from_every_label(spark, monkeypatch):
+    kept, write = {}, quality.written
+
+    def noted(df, name):
+        kept[name] = write(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(quality, "written", noted)
+    # texts made up for this test
+    docs = spark.range(7000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 50 == 0, F.concat(F.lit("zz zz "), "id"))
+                                    .otherwise(F.concat(F.lit("a plain line "), "id")).alias("text"))
+    ranking = quality.fit_ranking(docs, docs, F.col("doc_id") % 50 != 0, group=1000)
+    assert kept["labelled-features"].count() == 7000
+    sizes = [(len(r.good) // 4 // 265, len(r.bad) // 4 // 265) for r in kept["comparisons"].collect()]
+    assert sum(good for good, _ in sizes) == 6860 and sum(bad for _, bad in sizes) >= 140 and all(bad for _, bad in sizes)
+    wrong = docs.filter((quality.quality_score(ranking, F.col("text")) >= quality.KEEP_AT) != (F.col("doc_id") % 50 != 0))
+    assert wrong.isEmpty()
