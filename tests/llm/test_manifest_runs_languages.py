@@ -121,6 +121,22 @@ def test_languages_of_texts_that_were_not_learned(spark, talks):
     assert sum(r.l.rejected for r in got[:-4]) < 12 and all(r.l.score > 0.5 for r in got[:-4])
 
 
+def test_languages_do_not_depend_on_what_workers_hold(spark, talks):
+    # made-up words of a script with very many signs
+    draw = random.Random(4)
+    han = [("".join(chr(0x4E00 + min(int(draw.expovariate(0.01)), 3000)) for _ in range(30)), "zh") for _ in range(300)]
+    table = talks.union(spark.createDataFrame(han, talks.schema))
+    whole, part = (languages.fit_languages(table, held=n) for n in (1 << 22, 400))
+    # every string that was learned is told apart from the others
+    counted = languages.string_counts(table.filter("pmod(xxhash64(text), 16) != 0"), "text", "lang").select("string").distinct().count()
+    assert len(whole.chances[-1].string) == counted and part.tables and len(part.common.string) == 100
+    a, b = (sorted(languages.with_language(table, m).collect(), key=str) for m in (whole, part))
+    assert len(a) == len(b) == table.count()
+    for x, y in zip(a, b):
+        assert (x.text, x.lang, x.language.lang) == (y.text, y.lang, y.language.lang)
+        assert x.language.score == pytest.approx(y.language.score, abs=1e-4)
+
+
 def test_character_chances_sum_to_one(spark, talks):
     models = languages.fit_languages(talks)
     # every sign after each of some contexts, with all orders in play
