@@ -20,6 +20,8 @@ from tunegraph.sources.versions import current, replace
 ORDER = "training_order"
 #: Documents that a Python worker gets at once. They are long, and Spark's 10,000 would fill its memory.
 BATCH = 1000
+#: Bytes from which on a repeated passage goes: 50 words of three letters and their spaces.
+PASSAGE = 200
 
 
 def in_small_batches(spark: SparkSession) -> None:
@@ -52,9 +54,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, without the passages that occur elsewhere too."""
+    """Every document, without the passages of ``PASSAGE`` bytes or more that occur elsewhere too."""
     in_small_batches(spark)
-    found = repeated_passages.repeated_spans(docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("doc")))
+    found = repeated_passages.repeated_spans(docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("doc")), PASSAGE)
     kept = repeated_passages.without_spans(F.col("text"), F.col("spans"), whole_characters=True).cast("string")
     text = F.when(F.size("spans") > 0, kept).otherwise(F.col("text"))
     return found.select("doc.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

@@ -58,6 +58,19 @@ def test_stages_keep_clean_documents_and_all_columns(spark, corpus):
     assert len(seen["tokens"]) == len(seen["mixing"]) and all(r.exact for r in seen["tokens"])
 
 
+def test_repeated_passages_of_fifty_words_go(spark):
+    # made-up texts, two of which share 51 words of five letters and of three
+    long, short = prose(1, 51), " ".join(w[:3] for w in prose(2, 51).split())
+    texts = [prose(i, 60) for i in range(10, 16)]
+    rows = [(i, f"{t} {(long, short, '')[i // 2]} {prose(20 + i, 60)}") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(*r, len(r[1])) for r in rows], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_repeats(spark, docs, "").collect()}
+    for i, text in enumerate(texts):
+        assert text in got[i] and prose(20 + i, 60) in got[i]
+        assert i > 3 or len(got[i]) <= len(text) + len(prose(20 + i, 60)) + 2
+    assert [got[i] for i in (4, 5)] == [r[1] for r in rows[4:]]
+
+
 def test_stages_take_an_empty_table(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet").filter(F.lit(False))
     for _, stage in corpus_pipeline.STAGES:
