@@ -1,5 +1,8 @@
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +127,14 @@ def test_a_range_leaves_what_hangs_on_other_ranges():
 def test_evenly_spaced_values_finish(spark):
     values = list(range(300))
     assert _labels(spark, values, 3, local_limit=40, range_rows=60) == _one_at_a_time(values, 3)
+
+
+def test_merging_keeps_no_objects_for_each_cluster():
+    values = np.cumsum(np.random.default_rng(3).uniform(0.1, 1, 20_000))
+    rows = pd.DataFrame({"lo": values, "hi": values, "position": values, "points": 1, "left": -np.inf, "right": np.inf, "level": 0.5})
+    for merge in (h._merge_group, h._merge_rest):
+        tracemalloc.start()
+        merge(rows)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert most < 400 * len(values)

@@ -33,8 +33,10 @@ from __future__ import annotations
 
 import heapq
 import math
+from array import array
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -52,6 +54,7 @@ CLUSTER_SCHEMA = "lo double, hi double, position double, points long"
 LOG_SCHEMA = "boundary double, gap double, lo double, hi double, position double, points long"
 _PHASE_SCHEMA = ("kind string, lo double, hi double, position double, points long, "
                  "boundary double, gap double, step long")
+_CLUSTER = ["lo", "hi", "position", "points"]
 _MERGE = ["boundary", "gap", "lo", "hi", "position", "points", "step"]
 #: Levels tried for ranges to merge below, before all is left to one task.
 _TRIES = 5
@@ -59,57 +62,122 @@ _TRIES = 5
 TIE = 1e-12
 
 
-def merge_sorted(lo, hi, pos, pts):
-    """Merge a sorted run of clusters down to one; the merges, in order, as tuples.
+class _Gaps:
+    """Gaps between neighbouring clusters below ``level``, smallest and then leftmost first.
+
+    Those there are at first are sorted once, in 16 bytes each; only gaps that merges widen are in a
+    heap. A gap that was widened since stays, so takers must check it.
+    """
+
+    def __init__(self, position: array, level: float = math.inf):
+        gap = np.diff(position)
+        at = np.flatnonzero(gap < level)
+        at = at[np.argsort(gap[at], kind="stable")]
+        self.size, self.at, self.seen = array("d", gap[at].tobytes()), array("q", at.tobytes()), 0
+        self.wider: list[tuple[float, int]] = []
+        self.level = level
+
+    def first(self) -> tuple[float, int] | None:
+        gap = (self.size[self.seen], self.at[self.seen]) if self.seen < len(self.at) else None
+        return self.wider[0] if self.wider and (gap is None or self.wider[0] < gap) else gap
+
+    def drop_first(self) -> None:
+        if self.wider and self.first() is self.wider[0]:
+            heapq.heappop(self.wider)
+        else:
+            self.seen += 1
+
+    def add(self, gap: float, at: int) -> None:
+        if gap < self.level:
+            heapq.heappush(self.wider, (gap, at))
+
+
+class _Run:
+    """A sorted run of clusters between two neighbours' positions, and its merges, as columns of numbers.
+
+    Python objects for a million clusters would take gigabytes.
+    """
+
+    def __init__(self, lo, hi, pos, pts, left: float = -math.inf, right: float = math.inf):
+        self.lo, self.hi, self.pos = (array("d", [left, *x, right]) for x in (lo, hi, pos))
+        self.pts = array("q", [0, *map(int, pts), 0])
+        n = len(self.pos)
+        self.after, self.before = array("q", range(1, n + 1)), array("q", range(-1, n - 1))
+        self.log = [array(t) for t in "dddddq"]
+
+    def is_gap(self, gap: float, i: int) -> bool:
+        """Whether cluster ``i`` is still there with this gap after it; a merged one has no position."""
+        return self.pos[self.after[i]] - self.pos[i] == gap
+
+    def merge(self, i: int, gap: float) -> None:
+        """Merge cluster ``i`` with the next one."""
+        j = self.after[i]
+        self.hi[i], self.pos[i], self.pts[i] = self.hi[j], (self.pos[i] + self.pos[j]) / 2.0, self.pts[i] + self.pts[j]
+        self.pos[j] = math.nan
+        self.after[i] = self.after[j]
+        self.before[self.after[i]] = i
+        for column, x in zip(self.log, (self.lo[j], gap, self.lo[i], self.hi[i], self.pos[i], self.pts[i])):
+            column.append(x)
+
+    def clusters(self) -> list[np.ndarray]:
+        left = ~np.isnan(self.pos)
+        left[[0, -1]] = False
+        return [np.asarray(x)[left] for x in (self.lo, self.hi, self.pos, self.pts)]
+
+
+def _merged_down(lo, hi, pos, pts) -> _Run:
+    """A sorted run of clusters merged down to one.
 
     A merge only widens the gaps beside it, so the smallest gap never falls, and a pair once tied
     with it stays so. Tied pairs wait in ``tied``, leftmost first.
     """
-    lo, hi, pos, pts = list(lo), list(hi), list(pos), [int(p) for p in pts]
-    n = len(pos)
-    nxt = list(range(1, n)) + [-1]
-    prv = [-1] + list(range(0, n - 1))
-    alive = [True] * n
-    ver = [0] * n
-    heap = [(pos[i + 1] - pos[i], lo[i], i, i + 1, 0, 0) for i in range(n - 1)]
-    heapq.heapify(heap)
-    tied, least = [], []
-    remaining = n
-    log = []
-
-    def current(entry) -> bool:
-        i, j, vi, vj = entry[-4:]
-        return alive[i] and alive[j] and ver[i] == vi and ver[j] == vj and nxt[i] == j
-
-    while remaining > 1:
-        for queue in (heap, tied, least):
-            while queue and not current(queue[0]):
-                heapq.heappop(queue)
-        bound = min(q[0][0] for q in (heap, least) if q) * (1 + TIE)
-        while heap and heap[0][0] <= bound:
-            g, at, *pair = heapq.heappop(heap)
-            heapq.heappush(tied, (at, g, *pair))
-            heapq.heappush(least, (g, at, *pair))
-        while not current(tied[0]):
+    run = _Run(lo, hi, pos, pts)
+    gaps, tied, least = _Gaps(run.pos), [], []
+    for _ in range(len(run.pos) - 3):
+        while (first := gaps.first()) and not run.is_gap(*first):
+            gaps.drop_first()
+        while least and not run.is_gap(*least[0]):
+            heapq.heappop(least)
+        bound = min(x[0] for x in (first, *least[:1]) if x) * (1 + TIE)
+        while first and first[0] <= bound:
+            gaps.drop_first()
+            heapq.heappush(tied, first[::-1])
+            heapq.heappush(least, first)
+            first = gaps.first()
+        while not run.is_gap(*tied[0][::-1]):
             heapq.heappop(tied)
-        _, g, i, j, _, _ = heapq.heappop(tied)
-        boundary = lo[j]
-        hi[i] = hi[j]
-        pos[i] = (pos[i] + pos[j]) / 2.0
-        pts[i] += pts[j]
-        alive[j] = False
-        ver[i] += 1
-        nxt[i] = nxt[j]
-        if nxt[j] != -1:
-            prv[nxt[j]] = i
-        remaining -= 1
-        log.append((boundary, g, lo[i], hi[i], pos[i], pts[i]))
-        p, q = prv[i], nxt[i]
-        if p != -1:
-            heapq.heappush(heap, (pos[i] - pos[p], lo[p], p, i, ver[p], ver[i]))
-        if q != -1:
-            heapq.heappush(heap, (pos[q] - pos[i], lo[i], i, q, ver[i], ver[q]))
-    return log
+        i, gap = heapq.heappop(tied)
+        run.merge(i, gap)
+        for k in (run.before[i], i):
+            gaps.add(run.pos[run.after[k]] - run.pos[k], k)
+    return run
+
+
+def merge_sorted(lo, hi, pos, pts) -> list[tuple]:
+    """Merge a sorted run of clusters down to one; the merges, in order, as tuples."""
+    return list(zip(*_merged_down(lo, hi, pos, pts).log))
+
+
+def _merged_ahead(lo, hi, pos, pts, left: float, right: float, level: float) -> tuple[_Run, float | None]:
+    """A sorted range of clusters merged as far as is certain, and the gap from which on it isn't, if that was met."""
+    run = _Run(lo, hi, pos, pts, left, right)
+    gaps, held = _Gaps(run.pos, level), bytearray(len(run.pos))
+    held[0] = held[-1] = True
+    while first := gaps.first():
+        gaps.drop_first()
+        gap, i = first
+        if not run.is_gap(gap, i):
+            continue
+        j, p = run.after[i], run.before[i]
+        if held[i] or held[j]:
+            held[i] = held[j] = True
+            continue
+        if run.pos[i] - run.pos[p] <= gap * (1 + 4 * TIE):
+            return run, gap
+        run.merge(i, gap)
+        for k in (p, i):
+            gaps.add(run.pos[run.after[k]] - run.pos[k], k)
+    return run, None
 
 
 def merge_range(lo, hi, pos, pts, left: float, right: float, level: float):
@@ -119,51 +187,26 @@ def merge_range(lo, hi, pos, pts, left: float, right: float, level: float):
     below ``level`` merge. Returns the surviving clusters and the merges as tuples, and the gap from
     which on the order hangs on other ranges, if it was met.
     """
-    pos, lo, hi = [left, *pos, right], [left, *lo, right], [left, *hi, right]
-    pts, n = [0, *map(int, pts), 0], len(pos)
-    held = [True] + [False] * (n - 2) + [True]
-    after, before, ver, log = list(range(1, n + 1)), list(range(-1, n - 1)), [0] * n, []
-    heap = [(pos[i + 1] - pos[i], i, i + 1, 0, 0) for i in range(n - 1)]
-    heapq.heapify(heap)
-    doubt = None
-    while heap and heap[0][0] < level:
-        g, i, j, vi, vj = heapq.heappop(heap)
-        if ver[i] != vi or ver[j] != vj:
-            continue
-        if held[i] or held[j]:
-            held[i] = held[j] = True
-            continue
-        p, q = before[i], after[j]
-        if pos[i] - pos[p] <= g * (1 + 4 * TIE):
-            doubt = g
-            break
-        log.append((lo[j], g, lo[i], hi[j], (pos[i] + pos[j]) / 2.0, pts[i] + pts[j]))
-        _, _, _, hi[i], pos[i], pts[i] = log[-1]
-        ver[i], ver[j] = ver[i] + 1, -1
-        after[i], before[q] = q, i
-        heapq.heappush(heap, (pos[i] - pos[p], p, i, ver[p], ver[i]))
-        heapq.heappush(heap, (pos[q] - pos[i], i, q, ver[i], ver[q]))
-    clusters = [(lo[i], hi[i], pos[i], pts[i]) for i in range(1, n - 1) if ver[i] >= 0]
-    return clusters, log, doubt
+    run, doubt = _merged_ahead(lo, hi, pos, pts, left, right, level)
+    return list(zip(*run.clusters())), list(zip(*run.log)), doubt
 
 
 def _merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
     """applyInPandas body: one range of clusters, merged as far as is certain."""
     pdf = pdf.sort_values("lo")
-    clusters, log, doubt = merge_range(*(pdf[c].tolist() for c in ("lo", "hi", "position", "points")),
-                                       *pdf[["left", "right", "level"]].iloc[0])
-    rows = [("cluster", *c, None, None, None) for c in clusters]
-    rows += [("merge", *m[2:], *m[:2], -1) for m in log]
-    rows += [("doubt", None, None, None, None, None, doubt, None)] * (doubt is not None)
-    return pd.DataFrame(rows, columns=["kind", "lo", "hi", "position", "points", "boundary", "gap", "step"])
+    run, doubt = _merged_ahead(*(pdf[c].to_numpy() for c in _CLUSTER), *pdf[["left", "right", "level"]].iloc[0])
+    parts = [pd.DataFrame(dict(zip(_CLUSTER, run.clusters()))).assign(kind="cluster"),
+             pd.DataFrame(dict(zip(_MERGE, map(np.asarray, run.log)))).assign(kind="merge", step=-1)]
+    if doubt is not None:
+        parts.append(pd.DataFrame({"kind": ["doubt"], "gap": [doubt]}))
+    return pd.concat(parts).reindex(columns=["kind", *_CLUSTER, "boundary", "gap", "step"])
 
 
 def _merge_rest(pdf: pd.DataFrame) -> pd.DataFrame:
     """applyInPandas body: all clusters that are left, with ``step`` for merges from ``level`` on."""
     pdf = pdf.sort_values("lo")
-    level = pdf["level"].iloc[0]
-    log = merge_sorted(*(pdf[c].to_numpy() for c in ("lo", "hi", "position", "points")))
-    return pd.DataFrame([(*m, i if m[1] >= level else -1) for i, m in enumerate(log)], columns=_MERGE)
+    log = pd.DataFrame(dict(zip(_MERGE, map(np.asarray, _merged_down(*(pdf[c].to_numpy() for c in _CLUSTER)).log))))
+    return log.assign(step=np.where(log["gap"] >= pdf["level"].iloc[0], np.arange(len(log)), -1))
 
 
 def _cut(df: DataFrame) -> DataFrame:
