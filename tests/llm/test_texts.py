@@ -2,6 +2,8 @@
 
 import os
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -194,3 +196,10 @@ def test_quality_is_learned_from_every_label(spark, monkeypatch):
     assert sum(good for good, _ in sizes) == 6860 and sum(bad for _, bad in sizes) >= 140 and all(bad for _, bad in sizes)
     wrong = docs.filter((quality.quality_score(ranking, F.col("text")) >= quality.KEEP_AT) != (F.col("doc_id") % 50 != 0))
     assert wrong.isEmpty()
+
+
+def test_workers_that_read_texts_do_without_pandas():
+    # every worker of an executor would hold it beside the texts
+    names = "tunegraph.llm.quality, tunegraph.llm.simhash, tunegraph.llm.repeated_passages"
+    code = f"import sys; import {names}; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}).returncode == 0
