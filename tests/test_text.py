@@ -3,7 +3,9 @@ import os
 import pytest
 
 from tunegraph.functions.numbers import valid_double
+from tunegraph.plans import runs
 from tunegraph.sources import sinks
+from tunegraph.sources.tables import SONG_COLUMNS
 from tunegraph.sources.text import read_delimited, write_delimited
 
 
@@ -58,3 +60,10 @@ def test_nulls_keep_their_place(spark, scratch_dir):
     write_delimited(df, scratch_dir + "/nulls", ["k", "v", "w"])
     got = read_delimited(spark, scratch_dir + "/nulls", ["k", "v", "w"])
     assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_bottom_up_run_splits_the_lines_once(spark, tmp_path):
+    rows = spark.createDataFrame([tuple(str(i * 7 % 11) for _ in SONG_COLUMNS) for i in range(9)], SONG_COLUMNS)
+    write_delimited(rows, str(tmp_path / "songs"), SONG_COLUMNS)
+    got = runs.song_agglomerative_run(spark, str(tmp_path / "songs"), str(tmp_path / "out"))
+    assert got.count() == 4 * 9 and not any("songs" in f for f in got.inputFiles())

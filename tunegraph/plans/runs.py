@@ -15,7 +15,9 @@ from tunegraph.operators import popularity as pop
 from tunegraph.plans import song_agglomerative as sa
 from tunegraph.plans import song_kmeans as sk
 from tunegraph.plans.artist_graph import nested_clusters
+from tunegraph.session import written
 from tunegraph.sources import sinks
+from tunegraph.sources.tables import NUMERIC_FEATURES
 from tunegraph.sources.text import read_artist_terms, read_similar_artists, read_songs
 
 
@@ -25,7 +27,7 @@ def song_kmeans_run(spark: SparkSession, songs_path: str, output_dir: str,
 
     Returns analysis, song_id, x, y (null in 1-D), cluster for every analysed row.
     """
-    song_info = read_songs(spark, songs_path)
+    song_info = written(read_songs(spark, songs_path).select("song_id", *NUMERIC_FEATURES), "song-fields")
     out = []
     for name in sk.ANALYSES:
         res = sk.run_analysis(song_info, name, iterations)
@@ -47,7 +49,8 @@ def song_agglomerative_run(spark: SparkSession, songs_path: str, output_dir: str
 
     Returns analysis, artist_id, value, cluster for every analysed row.
     """
-    song_info = read_songs(spark, songs_path)
+    # the lines are split once, not for every pass of every analysis
+    song_info = written(read_songs(spark, songs_path).select("artist_id", *sa.ANALYSES.values()), "song-fields")
     out = []
     for name, field in sa.ANALYSES.items():
         labelled, _, _ = sa.clustered(song_info, field, k)

@@ -13,7 +13,7 @@ are collected, and they are broadcast for the anti-join only when their number i
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,9 +76,9 @@ def write_delimited(df: DataFrame, path: str, columns: list[str]) -> None:
     header = ";".join(columns)
 
     def with_header(batches):
-        yield pd.DataFrame({"value": [header]})
-        for pdf in batches:
-            yield pdf
+        yield pa.RecordBatch.from_pydict({"value": [header]})
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(batch.columns, ["value"])
 
-    to_lines(df, columns).mapInPandas(with_header, "value string") \
+    to_lines(df, columns).mapInArrow(with_header, "value string") \
         .write.mode("errorifexists").text(path)
