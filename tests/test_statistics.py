@@ -56,3 +56,11 @@ def test_hotness_model_beats_mean(spark, sf):
     base = ((out.song_hotness - train.song_hotness.mean()) ** 2).mean()
     mse = ((out.song_hotness - out.predicted) ** 2).mean()
     assert mse <= 0.97 * base, (mse, base)
+
+
+def test_model_reads_numbers_not_text(spark):
+    fields = st.MODEL_INPUTS + ["song_hotness"]
+    songs = spark.createDataFrame([("T1", *["1.5"] * 6), ("T2", *["1.5"] * 5, "n/a")], ["track_id", *fields])
+    rows = st.usable_rows(songs)
+    assert [r.track_id for r in rows.collect()] == ["T1"]
+    assert "regexp" not in rows._jdf.queryExecution().optimizedPlan().toString()

@@ -36,7 +36,7 @@ def test_write_then_read_round_trip(spark, scratch_dir):
     ("1.5", 1.5), (" 1.5 ", 1.5), ("1e3", 1000.0), ("-1.46e+01", -14.6), (".5", 0.5),
     ("+2", 2.0), ("", None), ("NA", None), ("n/a", None), ("1,5", None), ("NaN", None),
     ("nan", None), ("Infinity", None), ("-Infinity", None), ("inf", None), ("1e999", None),
-    ("0x1p3", None), ("1.5d", None), (None, None),
+    ("0x1p3", None), ("1.5d", None), (None, None), ("\t1.5\n", 1.5), ("1.5\u2028", None), ("1. 5", None), ("-1e999", None),
 ])
 def test_number_validation(spark, text, value):
     got = spark.createDataFrame([(text,)], "t string").select(valid_double("t").alias("v")).first().v

@@ -18,6 +18,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunegraph.session import written
 from tunegraph.sources.tables import NUMERIC_FEATURES, artist_terms, numeric_features, songs
 
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -68,7 +69,13 @@ def approx_top_terms(spark: SparkSession, data_dir: str,
 
 
 def usable_rows(song_info: DataFrame) -> DataFrame:
-    return numeric_features(song_info, MODEL_INPUTS + ["song_hotness"], keep=["track_id"])
+    """Rows with all fields of the model, as a table of numbers.
+
+    Training reads its rows several times, and text fields are slow to parse. Rows are dropped
+    once parsed: a filter on the text would parse every field again.
+    """
+    fields = MODEL_INPUTS + ["song_hotness"]
+    return written(numeric_features(song_info, fields, ["track_id"], require_all=False), "model-rows").dropna(subset=fields)
 
 
 def _is_held_out() -> "F.Column":
