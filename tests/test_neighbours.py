@@ -50,3 +50,9 @@ def test_features_that_never_vary_are_ignored(spark):
     assert {r.track_id for r in got} == {"T0", "T1", "T2", "T3"} and all(r.distance == pytest.approx(1 / np.sqrt(1.25)) for r in got)
     assert {r.distance for r in similar_tracks(table.filter("track_id != 'T9'").withColumn("loudness", table.tempo), 2).collect()} == {0.0}
     assert similar_tracks(table.limit(0)).collect() == []
+
+
+def test_pairs_are_not_joined_with_ids(spark):
+    table = spark.createDataFrame([(f"t{i}", float(i)) for i in range(9)], "t string, x double")
+    plan = nearest_points(table, ["x"], 2, "t", cell_rows=4)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1, "only further rows of a spot are joined"

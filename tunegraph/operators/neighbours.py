@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tunegraph.session import written
 
 _LEAF = 64
-_PAIRS = "spot string, near string, distance double"
+_NEAR = "array<struct<distance: double, ids: array<string>>>"
 
 #: Dimension and value of each inner node, as a heap: the children of i are 2i + 1 and 2i + 2.
 Tree = tuple[np.ndarray, np.ndarray]
@@ -109,28 +109,36 @@ def _at(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     return (at.combine_chunks() if isinstance(at, pa.ChunkedArray) else at).flatten().to_numpy().reshape(-1, width)
 
 
-def _spot_pairs(spots: DataFrame, width: int, k: int, cell_rows: int, sample_rows: int) -> DataFrame:
-    """spot, near, distance of the ``k`` nearest other spots."""
+def _found(ids: pa.ChunkedArray, asked: int, q: np.ndarray, r: np.ndarray, d: np.ndarray) -> pa.Array:
+    """For each query, sorted by number, the list of its rows with their distance and ids."""
+    ends = np.searchsorted(q, np.arange(asked + 1)).astype(np.int32)
+    near = pa.StructArray.from_arrays([pa.array(d, pa.float64()), ids.combine_chunks().take(pa.array(r, pa.int64()))], ["distance", "ids"])
+    return pa.ListArray.from_arrays(pa.array(ends), near)
+
+
+def _searched(spots: DataFrame, width: int, k: int, cell_rows: int, sample_rows: int) -> DataFrame:
+    """ids, near of every spot: ``near`` holds at least its ``k`` nearest other spots, and itself.
+
+    Near spots come with their ids, so these needn't be looked up for every pair. Only spots whose
+    ball meets another cell are moved again.
+    """
     count = spots.count()
-    sample = spots.orderBy(F.xxhash64("spot")).limit(sample_rows).select("at").toArrow()
+    one_in = max(1, math.ceil(count / sample_rows))
+    sample = spots.filter(F.pmod(F.xxhash64("at"), F.lit(one_in)) == 0).select("at").toArrow()
     tree = cut(_at(sample, width), 1 << max(0, math.ceil(math.log2(max(1, count) / cell_rows))))
 
     @F.arrow_udf("long")
     def cell(at: pa.Array) -> pa.Array:
         return pa.array(leaf_of(at.flatten().to_numpy().reshape(-1, width), tree))
 
-    placed = written(spots.select("spot", "at", cell("at").alias("cell")), "spots")
-
-    def pairs(rows: pa.Table, asked: pa.Table, reach: np.ndarray) -> pa.Table:
-        q, r, d = search(_at(rows, width), _at(asked, width), reach, k + 1) if len(rows) and len(asked) else ([], [], [])
-        return pa.table({"spot": asked["spot"].take(pa.array(q, pa.int64())), "near": rows["spot"].take(pa.array(r, pa.int64())),
-                         "distance": pa.array(d, pa.float64())})
-
     def at_home(rows: pa.Table) -> pa.Table:
-        return pairs(rows, rows, np.full(len(rows), np.inf))
-
-    def abroad(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        return pairs(rows, asked, asked["reach"].to_numpy())
+        at = _at(rows, width)
+        q, r, d = search(at, at, np.full(len(at), np.inf), k + 1)
+        last = np.searchsorted(q, np.arange(len(at)), side="right") - 1
+        reach = np.where(np.bincount(q, minlength=len(at)) > k, d[last], np.inf)
+        met = np.bincount(leaves_met(at, reach * (1 + 1e-9), tree)[0], minlength=len(at))
+        return pa.table({"cell": rows["cell"], "at": rows["at"], "ids": rows["ids"], "reach": pa.array(reach),
+                         "travels": pa.array(met > 1), "near": _found(rows["ids"], len(at), q, r, d)})
 
     def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -140,14 +148,21 @@ def _spot_pairs(spots: DataFrame, width: int, k: int, cell_rows: int, sample_row
             row = pa.array(row[away])
             yield pa.RecordBatch.from_arrays([spot.take(row), at.take(row), pa.array(leaf[away]), reach.take(row)], part.schema.names)
 
-    home = written(placed.groupBy("cell").applyInArrow(at_home, _PAIRS), "spot-pairs")
-    reach = home.groupBy("spot").agg(F.when(F.count("near") > k, F.max("distance")).otherwise(float("inf")).alias("reach"))
-    asked = placed.join(reach, "spot").select("spot", "at", "cell", "reach") \
-        .mapInArrow(travel, "spot string, at array<double>, cell long, reach double")
-    far = placed.groupBy("cell").cogroup(asked.groupBy("cell")).applyInArrow(abroad, _PAIRS)
-    best = Window.partitionBy("spot").orderBy("distance", "near")
-    return home.unionByName(far).filter("spot != near") \
-        .withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k).drop("place")
+    def abroad(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        if not len(rows) or not len(asked):
+            return pa.table({"spot": pa.array([], pa.string()), "near": _found(pa.chunked_array([], rows["ids"].type), 0, *np.zeros((3, 0)))})
+        q, r, d = search(_at(rows, width), _at(asked, width), asked["reach"].to_numpy(), k + 1)
+        some = pa.array(np.unique(q))
+        return pa.table({"spot": asked["spot"].take(some), "near": _found(rows["ids"], len(asked), q, r, d).take(some)})
+
+    home = written(spots.withColumn("cell", cell("at")).groupBy("cell").applyInArrow(
+        at_home, f"cell long, at array<double>, ids array<string>, reach double, travels boolean, near {_NEAR}"), "spots-near")
+    leaving = home.filter("travels").withColumn("spot", F.get("ids", F.lit(0)))
+    asked = leaving.select("spot", "at", "cell", "reach").mapInArrow(travel, "spot string, at array<double>, cell long, reach double")
+    far = home.select("cell", "at", "ids").groupBy("cell").cogroup(asked.groupBy("cell")).applyInArrow(abroad, f"spot string, near {_NEAR}")
+    back = leaving.select("spot", "ids", "near").unionByName(far, allowMissingColumns=True).groupBy("spot") \
+        .agg(F.any_value("ids", F.lit(True)).alias("ids"), F.flatten(F.collect_list("near")).alias("near"))
+    return home.filter("NOT travels").select("ids", "near").unionByName(back.select("ids", "near"))
 
 
 def nearest_points(points: DataFrame, coordinates: list[str], k: int, id_col: str = "id",
@@ -155,21 +170,18 @@ def nearest_points(points: DataFrame, coordinates: list[str], k: int, id_col: st
     """id, rank (from 1), near_id, distance: the ``k`` other rows nearest to each row.
 
     Distance is Euclidean. Ids are unique texts; coordinates are finite. Fewer rows are returned
-    where there are fewer other points.
+    where there are fewer other points. ``points`` is read twice, so it is best a stored table.
     """
-    width = len(coordinates)
-    points = written(points.select(F.col(id_col).alias("id"), F.array(*(F.col(c) + F.lit(0.0) for c in coordinates)).alias("at")),
-                     "points")
+    points = points.select(F.col(id_col).alias("id"), F.array(*(F.col(c) + F.lit(0.0) for c in coordinates)).alias("at"))
     # k + 1 rows of a spot are enough to give each of its rows k others
     few = points.withColumn("n", F.row_number().over(Window.partitionBy("at").orderBy("id"))).filter(F.col("n") <= k + 1)
-    spots = written(few.groupBy("at").agg(F.min("id").alias("spot"), F.sort_array(F.collect_list("id")).alias("ids")), "spot-ids")
-    near = _spot_pairs(spots, width, k, cell_rows, sample_rows) \
-        .join(spots.select(F.col("spot").alias("near"), "ids"), "near") \
-        .groupBy("spot").agg(F.sort_array(F.collect_list(F.struct("distance", "ids"))).alias("near"))
-    own = F.array(F.struct(F.lit(0.0).alias("distance"), "ids"))
-    lists = spots.join(near, "spot", "left").select("at", F.when(F.col("near").isNull(), own).otherwise(F.concat(own, "near")).alias("lists"))
-    each = F.flatten(F.transform("lists", lambda s: F.transform(
+    spots = written(few.groupBy("at").agg(F.sort_array(F.collect_list("id")).alias("ids")), "spot-ids")
+    near = _searched(spots, len(coordinates), k, cell_rows, sample_rows).select(F.explode("ids").alias("id"), F.sort_array("near").alias("near"))
+    # further rows of a spot have all their others right there
+    further = points.join(spots.filter(F.size("ids") > k), "at").filter(~F.array_contains("ids", F.col("id"))) \
+        .select("id", F.array(F.struct(F.lit(0.0).alias("distance"), "ids")).alias("near"))
+    each = F.flatten(F.transform("near", lambda s: F.transform(
         s["ids"], lambda i: F.struct(s["distance"].alias("distance"), i.alias("id")))))
     others = F.slice(F.filter(each, lambda o: o["id"] != F.col("id")), 1, k)
-    return points.join(lists, "at").select("id", F.posexplode(others).alias("rank", "o")) \
+    return near.unionByName(further).select("id", F.posexplode(others).alias("rank", "o")) \
         .select("id", (F.col("rank") + 1).alias("rank"), F.col("o.id").alias("near_id"), F.col("o.distance").alias("distance"))
