@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tunegraph.llm import byte_pairs, mixing, quality, repeated_passages, sharding, simhash
 from tunegraph.llm.byte_pairs import BytePairs, Tokenizer
+from tunegraph.llm.running import running_total
 
 SCHEMA = "doc_id long, text string, source string, size long, spans string"
 
@@ -203,3 +204,17 @@ def test_workers_that_read_texts_do_without_pandas():
     names = "tunegraph.llm.quality, tunegraph.llm.simhash, tunegraph.llm.repeated_passages"
     code = f"import sys; import {names}; sys.exit('pandas' in sys.modules)"
     assert subprocess.run([sys.executable, "-c", code], env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}).returncode == 0
+
+
+def test_running_total_moves_rows_once(spark):
+    rows = spark.range(60).select("id", F.when(F.col("id") % 3 > 0, (F.col("id") % 3).cast("string")).alias("key"), F.lit("long text").alias("text"))
+    found = running_total(rows, ["key"], ["id"], "id", "before")
+    total = {}
+    for r in sorted(found.collect(), key=lambda r: r.before):
+        assert r.before == total.get(r.key, 0)
+        total[r.key] = r.before + r.id
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert found.count() == 60 and set(total) == {None, "1", "2"} and "Join" in plan
+    moved = re.findall(r"Window .*windowspecdefinition\((\w+#\d+).*\n|Join \[(.+?)\],", plan)
+    keys = {re.sub(r"#.*", "", a or b) for a, b in moved}
+    assert "_place" in keys and not any("coalesce" in k for k in keys), "the join must use the window's partitions"
